@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.config import KPI_COLUMNS, PLAYER_KEY, RECENT_MATCHES
+from matchform.config import PLAYER_KEY, RECENT_MATCHES
 from matchform.functions.numeric import pooled_kda
 from matchform.operators.ordering import top_recent
 
@@ -21,6 +21,11 @@ def _counters(prefix: str) -> list:
     ]
 
 
+def counters(prefix: str) -> list:
+    """Aggregates behind the KPIs: games, wins and counter sums (nulls add 0)."""
+    return _counters(prefix)
+
+
 def player_kpis(silver: DataFrame, recent: int = RECENT_MATCHES, key: str = PLAYER_KEY) -> DataFrame:
     """One row per player: games, win rate, pooled KDA, mean vision and their deltas.
 
@@ -33,6 +38,11 @@ def player_kpis(silver: DataFrame, recent: int = RECENT_MATCHES, key: str = PLAY
     """
     totals = silver.groupBy(key).agg(*_counters("t_"))
     newest = top_recent(silver.select(*silver.columns), recent, key).groupBy(key).agg(*_counters("r_"))
+    return kpis_from_counters(totals, newest, key)
+
+
+def kpis_from_counters(totals: DataFrame, newest: DataFrame, key: str = PLAYER_KEY) -> DataFrame:
+    """KPIs from per-player totals (``t_*``) and counters of the newest matches (``r_*``)."""
     joined = totals.join(newest, key, "left")
 
     def base(name: str):
@@ -48,7 +58,7 @@ def player_kpis(silver: DataFrame, recent: int = RECENT_MATCHES, key: str = PLAY
     base_vision = F.try_divide(base("vision").cast("double"), base_games.cast("double"))
     has_base = base_games > 0
     return joined.select(
-        F.col(key),
+        F.col(key).alias(key),
         games.cast("long").alias("games"),
         win_rate.alias("win_rate"),
         F.when(has_base, win_rate - base_win_rate).alias("win_rate_delta"),
@@ -56,4 +66,4 @@ def player_kpis(silver: DataFrame, recent: int = RECENT_MATCHES, key: str = PLAY
         (kda - base_kda).alias("kda_delta"),
         vision.alias("vision"),
         F.when(has_base, vision - base_vision).alias("vision_delta"),
-    ).select(*KPI_COLUMNS if key == PLAYER_KEY else [key, *KPI_COLUMNS[1:]])
+    )
