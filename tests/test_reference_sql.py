@@ -1,0 +1,52 @@
+"""Each job against a DuckDB statement of what it returns, over the stored test tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from matchform.plans import gold, silver, sql
+from tests.conftest import duck
+from tests.helpers import assert_same_rows
+
+CASES = [
+    ("silver_transform", silver.silver_transform_report, sql.SILVER_TRANSFORM_SQL),
+    ("player_kpis", gold.player_kpis_report, sql.PLAYER_KPIS_SQL),
+    ("player_kpis_from_bronze", gold.player_kpis_from_raw, sql.PLAYER_KPIS_FROM_BRONZE_SQL),
+    ("champion_pool", gold.champion_pool_report, sql.CHAMPION_POOL_SQL),
+    ("champion_meta", gold.champion_meta_report, sql.CHAMPION_META_SQL),
+    ("high_water_mark", silver.high_water_mark_report, sql.HIGH_WATER_MARK_SQL),
+    ("pending_rows", silver.pending_rows_report, sql.PENDING_ROWS_SQL),
+    ("silver_refresh", silver.silver_refresh_job, sql.SILVER_REFRESH_SQL),
+    ("daily_form", gold.daily_form_report, sql.DAILY_FORM_SQL),
+    ("rolling_form", gold.rolling_form_report, sql.ROLLING_FORM_SQL),
+]
+
+# Histories numbered newest first: rows equal in every column may swap
+# numbers, so those are compared without the fully-tied columns' order.
+RANKED = [
+    ("match_history", gold.match_history_report, sql.MATCH_HISTORY_SQL),
+    ("recent_matches", gold.recent_matches_report, sql.RECENT_MATCHES_SQL),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+@pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql(spark, tables, name, job, statement):
+    actual = job(spark, tables).toPandas()
+    expected = duck(tables).sql(statement).df()
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name,job,statement", RANKED, ids=[c[0] for c in RANKED])
+def test_numbering_matches_reference_sql(spark, tables, name, job, statement):
+    actual = job(spark, tables).toPandas()
+    expected = duck(tables).sql(statement).df()
+    assert list(actual.columns) == list(expected.columns)
+    assert_same_rows(actual, expected)
