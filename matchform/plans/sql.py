@@ -6,7 +6,14 @@ under their table names.  The Spark jobs are planned independently of these.
 
 from __future__ import annotations
 
-from matchform.config import JUNK_LANES, LOCAL_TIME_ZONE, RANKED_QUEUES, RECENT_MATCHES, SILVER_TIEBREAK_COLUMNS
+from matchform.config import (
+    JUNK_LANES,
+    LOCAL_TIME_ZONE,
+    NARROW_TYPES,
+    RANKED_QUEUES,
+    RECENT_MATCHES,
+    SILVER_TIEBREAK_COLUMNS,
+)
 
 _QUEUES = ", ".join(str(q) for q in RANKED_QUEUES)
 _JUNK = ", ".join(f"'{v}'" for v in JUNK_LANES)
@@ -149,3 +156,166 @@ SELECT puuid, gameCreation, CAST(recency AS INTEGER) AS recency,
 FROM h
 WINDOW w AS (PARTITION BY puuid ORDER BY recency ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 """
+
+_POOL_RANKED = f"""
+SELECT *, row_number() OVER (PARTITION BY puuid ORDER BY games DESC, championName ASC) AS position,
+  count(*) OVER (PARTITION BY puuid) AS n, sum(games) OVER (PARTITION BY puuid) AS total
+FROM ({_POOL_BASE})
+"""
+
+# Bar-chart rows: 1 is the least played champion.
+CHAMPION_BAR_DATA_SQL = f"""
+SELECT puuid, championName, games, win_rate, kda, CAST(n - position + 1 AS INTEGER) AS bar_order FROM ({_POOL_RANKED})
+"""
+
+# Treemap rows: each champion's share of the player's games.
+CHAMPION_TREEMAP_DATA_SQL = f"""
+SELECT puuid, championName, games, win_rate, kda,
+  CASE WHEN total <> 0 THEN games::DOUBLE / total::DOUBLE END AS share
+FROM ({_POOL_RANKED})
+"""
+
+# Stored rows, latest stored match and waiting raw rows per player.
+PENDING_STATUS_SQL = """
+WITH s AS (SELECT puuid, count(*) AS stored_rows, max(gameCreation) AS latest_game FROM ranked_matches GROUP BY puuid),
+players AS (SELECT puuid FROM ranked_matches UNION SELECT puuid FROM match_participants),
+p AS (
+  SELECT m.puuid, count(*) AS pending_rows FROM match_participants m LEFT JOIN s USING (puuid)
+  WHERE s.latest_game IS NULL OR m.gameCreation > s.latest_game GROUP BY m.puuid
+)
+SELECT players.puuid, coalesce(s.stored_rows, 0) AS stored_rows, s.latest_game,
+  coalesce(p.pending_rows, 0) AS pending_rows, coalesce(p.pending_rows, 0) > 0 AS has_pending
+FROM players LEFT JOIN s USING (puuid) LEFT JOIN p USING (puuid)
+"""
+
+# Per-player counts before and after one incremental load.
+LOAD_AUDIT_SQL = f"""
+WITH b AS (SELECT puuid, count(*) AS n FROM ranked_matches GROUP BY puuid),
+a AS (SELECT puuid, count(*) AS n FROM ({SILVER_REFRESH_SQL}) GROUP BY puuid),
+players AS (SELECT puuid FROM b UNION SELECT puuid FROM a)
+SELECT puuid, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_added,
+  coalesce(b.n, 0) + coalesce(a.n, 0) AS rows_after
+FROM players LEFT JOIN b USING (puuid) LEFT JOIN a USING (puuid)
+"""
+
+# Cleaned rows at or below their player's mark that the cleaned table lacks.
+LATE_ROWS_SQL = f"""
+SELECT c.* FROM ({SILVER_TRANSFORM_SQL}) c
+JOIN (SELECT puuid, max(gameCreation) AS mark FROM ranked_matches GROUP BY puuid) k USING (puuid)
+WHERE c.gameCreation <= k.mark
+  AND NOT EXISTS (SELECT 1 FROM ranked_matches r WHERE r.puuid = c.puuid AND r.gameCreation = c.gameCreation)
+"""
+
+# Distinct rows of the cleaned table.
+SILVER_DEDUP_SQL = "SELECT DISTINCT * FROM ranked_matches"
+
+
+def _wrap(column: str, bits: int, kind: str) -> str:
+    half, full = 1 << (bits - 1), 1 << bits
+    return f"CAST((({column} + {half}) % {full} + {full}) % {full} - {half} AS {kind}) AS {column}"
+
+
+_NARROW_SQL_TYPES = {"tinyint": (8, "TINYINT"), "smallint": (16, "SMALLINT"), "int": (32, "INTEGER")}
+
+# Cleaning with the original narrow, wrapping counter types.
+SILVER_TRANSFORM_NARROW_SQL = f"""
+SELECT DISTINCT
+  puuid,
+  timezone('{LOCAL_TIME_ZONE}', timezone('UTC', epoch_ms(gameCreation))) AS fecha_local,
+  championName,
+  lane,
+  CAST(round_even((kills + assists)::DOUBLE / (CASE WHEN deaths = 0 THEN 1 ELSE deaths END)::DOUBLE * 100, 0) / 100
+       AS FLOAT) AS kda,
+  win,
+  {", ".join(_wrap(c, *_NARROW_SQL_TYPES[NARROW_TYPES[c]]) for c in _COUNTERS)},
+  gameCreation
+FROM match_participants
+WHERE queueId IN ({_QUEUES}) AND (lane IS NULL OR lane NOT IN ({_JUNK}))
+"""
+
+# Raw rows, matches, re-fetched matches and exact duplicates per player.
+BRONZE_DUPLICATES_SQL = """
+WITH d AS (SELECT *, count(*) AS c FROM match_participants GROUP BY ALL),
+m AS (SELECT puuid, matchId, sum(c) AS n, count(*) AS k FROM d GROUP BY puuid, matchId)
+SELECT puuid, CAST(sum(n) AS BIGINT) AS rows, count(matchId) AS matches,
+  count(*) FILTER (WHERE matchId IS NOT NULL AND n > 1) AS refetched_matches,
+  CAST(sum(n) - sum(k) AS BIGINT) AS exact_duplicates
+FROM m GROUP BY puuid
+"""
+
+# One row per element of the landed match id lists.
+MATCH_ID_LIST_SQL = """
+SELECT puuid, fetched_at, CAST(generate_subscripts(match_ids, 1) AS INTEGER) AS position, unnest(match_ids) AS match_id
+FROM match_id_lists WHERE match_ids IS NOT NULL AND len(match_ids) > 0
+"""
+
+_KEY_MATCH = "s.puuid = t.puuid AND s.gameCreation = t.gameCreation"
+
+# Cleaned table after an insert-only merge of the freshly cleaned raw table.
+MERGE_INSERT_ONLY_SQL = f"""
+SELECT * FROM ranked_matches
+UNION ALL
+SELECT s.* FROM ({SILVER_TRANSFORM_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM ranked_matches t WHERE {_KEY_MATCH})
+"""
+
+# Cleaned table after an upsert of the freshly cleaned raw table (one source row per key).
+MERGE_UPSERT_SQL = f"""
+WITH s AS ({SILVER_TRANSFORM_SQL})
+SELECT t.* FROM ranked_matches t WHERE NOT EXISTS (SELECT 1 FROM s WHERE {_KEY_MATCH})
+UNION ALL
+SELECT s.* FROM ranked_matches t JOIN s ON {_KEY_MATCH}
+UNION ALL
+SELECT s.* FROM s WHERE NOT EXISTS (SELECT 1 FROM ranked_matches t WHERE {_KEY_MATCH})
+"""
+
+# Cleaned table after appending cleaned rows that carry teamPosition.
+WRITE_SCHEMA_MERGE_SQL = SILVER_TRANSFORM_SQL.replace("  gameCreation\nFROM", "  gameCreation,\n  teamPosition\nFROM")
+WRITE_SCHEMA_MERGE_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS teamPosition FROM ranked_matches
+UNION ALL
+{WRITE_SCHEMA_MERGE_SQL}
+"""
+
+# Rows per local match month of the cleaned raw table.
+WRITE_PARTITIONED_SQL = f"""
+SELECT strftime(fecha_local, '%Y-%m') AS month, count(*) AS rows FROM ({SILVER_TRANSFORM_SQL}) GROUP BY 1
+"""
+
+# Outcome of writing the cleaned batch to a copy of the cleaned table under each save mode.
+WRITE_MODES_SQL = f"""
+WITH b AS (SELECT count(*) AS n FROM ({SILVER_TRANSFORM_SQL})), t AS (SELECT count(*) AS n FROM ranked_matches)
+SELECT 'overwrite' AS mode, false AS raised, b.n AS rows_after FROM b
+UNION ALL SELECT 'append', false, t.n + b.n FROM t, b
+UNION ALL SELECT 'error', true, t.n FROM t
+UNION ALL SELECT 'ignore', false, t.n FROM t
+"""
+
+# Longest and current winning runs per player.
+WIN_STREAKS_SQL = f"""
+WITH h AS (
+  SELECT puuid, win, row_number() OVER (PARTITION BY puuid ORDER BY gameCreation DESC, {_TIEBREAK}) AS r
+  FROM ranked_matches
+), w AS (
+  SELECT puuid, r - row_number() OVER (PARTITION BY puuid ORDER BY r) AS island FROM h WHERE win
+), runs AS (SELECT puuid, island, count(*) AS n FROM w GROUP BY puuid, island),
+g AS (SELECT puuid, count(*) AS games FROM ranked_matches GROUP BY puuid)
+SELECT g.puuid, g.games,
+  CAST(coalesce(max(runs.n), 0) AS INTEGER) AS longest_win_streak,
+  CAST(coalesce(max(runs.n) FILTER (WHERE runs.island = 0), 0) AS INTEGER) AS current_win_streak
+FROM g LEFT JOIN runs USING (puuid) GROUP BY g.puuid, g.games
+"""
+
+# KPIs, after one incremental load, of the players who gained rows.
+CHANGED_PLAYER_KPIS_SQL = _kpis_over(
+    f"""(SELECT * FROM (SELECT * FROM ranked_matches UNION ALL {SILVER_REFRESH_SQL})
+        WHERE puuid IN (SELECT puuid FROM ({SILVER_REFRESH_SQL})))"""
+)
+
+# Latest account row per player.
+PROFILE_SNAPSHOT_SQL = """
+SELECT puuid, gameName, tagLine, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY puuid ORDER BY fetched_at DESC, gameName DESC NULLS LAST) AS rn
+  FROM accounts
+) WHERE rn = 1
+"""

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from matchform.plans import gold, silver, sql
+from matchform.operators import merge
+from matchform.plans import gold, ingest, silver, sql, storage
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -21,6 +22,23 @@ CASES = [
     ("silver_refresh", silver.silver_refresh_job, sql.SILVER_REFRESH_SQL),
     ("daily_form", gold.daily_form_report, sql.DAILY_FORM_SQL),
     ("rolling_form", gold.rolling_form_report, sql.ROLLING_FORM_SQL),
+    ("champion_bar_data", gold.champion_bar_report, sql.CHAMPION_BAR_DATA_SQL),
+    ("champion_treemap_data", gold.champion_treemap_report, sql.CHAMPION_TREEMAP_DATA_SQL),
+    ("pending_status", silver.pending_status_report, sql.PENDING_STATUS_SQL),
+    ("load_audit", silver.load_audit_job, sql.LOAD_AUDIT_SQL),
+    ("late_rows", silver.late_rows_report, sql.LATE_ROWS_SQL),
+    ("silver_dedup", silver.silver_dedup_job, sql.SILVER_DEDUP_SQL),
+    ("silver_transform_narrow", silver.silver_transform_narrow_report, sql.SILVER_TRANSFORM_NARROW_SQL),
+    ("bronze_duplicates", ingest.bronze_duplicates_report, sql.BRONZE_DUPLICATES_SQL),
+    ("match_id_list", ingest.match_id_list_report, sql.MATCH_ID_LIST_SQL),
+    ("merge_insert_only", storage.merge_insert_only_job, sql.MERGE_INSERT_ONLY_SQL),
+    ("merge_upsert", storage.merge_upsert_job, sql.MERGE_UPSERT_SQL),
+    ("write_schema_merge", storage.write_schema_merge_job, sql.WRITE_SCHEMA_MERGE_SQL),
+    ("write_partitioned", storage.write_partitioned_job, sql.WRITE_PARTITIONED_SQL),
+    ("write_modes", storage.write_modes_job, sql.WRITE_MODES_SQL),
+    ("win_streaks", gold.win_streaks_report, sql.WIN_STREAKS_SQL),
+    ("changed_player_kpis", silver.changed_player_kpis_job, sql.CHANGED_PLAYER_KPIS_SQL),
+    ("profile_snapshot", ingest.profile_snapshot_job, sql.PROFILE_SNAPSHOT_SQL),
 ]
 
 # Histories numbered newest first: rows equal in every column may swap
@@ -36,8 +54,20 @@ def tables(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+# Target keys that more than one freshly cleaned row would update.
+UPSERT_CONFLICTS_SQL = f"""
+SELECT count(*) FROM ranked_matches t JOIN ({sql.SILVER_TRANSFORM_SQL}) s
+  ON s.puuid = t.puuid AND s.gameCreation = t.gameCreation
+GROUP BY t.puuid, t.gameCreation HAVING count(DISTINCT s) > 1
+"""
+
+
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, tables, name, job, statement):
+    if name == "merge_upsert" and duck(tables).sql(UPSERT_CONFLICTS_SQL).fetchall():
+        with pytest.raises(merge.MergeConflict):
+            job(spark, tables)
+        return
     actual = job(spark, tables).toPandas()
     expected = duck(tables).sql(statement).df()
     assert list(actual.columns) == list(expected.columns)
