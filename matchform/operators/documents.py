@@ -75,13 +75,16 @@ def unnest_participants(documents: DataFrame) -> DataFrame:
     parsed = documents.select(
         "match_id", "requested_at", F.from_json("body", MATCH_DOCUMENT_SCHEMA).alias("doc")
     )
+    # posexplode_outer keeps Catalyst from inferring a "participants not
+    # empty" filter below the projection, which would parse every body twice;
+    # rows of null or empty lists (null position) are dropped after.
     exploded = parsed.select(
         "match_id",
         "requested_at",
         F.col("doc.info.gameCreation").alias("_gc"),
         F.col("doc.info.queueId").alias("_q"),
-        F.explode("doc.info.participants").alias("p"),
-    )
+        F.posexplode_outer("doc.info.participants").alias("_pos", "p"),
+    ).where(F.col("_pos").isNotNull())
     cols = []
     for name in RAW_COLUMNS:
         if name == "matchId":

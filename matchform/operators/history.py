@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.config import PLAYER_KEY, RECENT_MATCHES
+from matchform.config import PLAYER_KEY, RECENT_MATCHES, SILVER_TIEBREAK_COLUMNS
 from matchform.functions.numeric import pooled_kda
 from matchform.operators.ordering import DEFAULT_BUCKET_ROWS, recency_rank, top_recent
 
@@ -64,18 +64,21 @@ def rolling_form(silver: DataFrame, span: int = 10, bucket_rows: int = DEFAULT_B
 def win_streaks(silver: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Per player: games, the longest run of consecutive wins, and the current run.
 
-    A run of wins is the set of win rows whose ``recency - wins_so_far`` is
-    equal (gaps and islands).  The running win count is computed like the
-    recency itself, so no task holds a whole history: a second numbering
-    restricted to win rows gives each win its rank among wins.
+    With ``wins_so_far`` the running count of wins in recency order, the win
+    rows of one run share ``recency - wins_so_far`` (gaps and islands); the
+    run starting at the newest match has the value 0.  Both numbers come from
+    one bucketed ranking, so no task holds a whole history.
     """
-    ranked = recency_rank(silver, bucket_rows=bucket_rows)
-    wins = ranked.where(F.coalesce(F.col("win"), F.lit(False))).select(
-        "puuid", F.col("recency").alias("_r"), F.col("recency").cast("long").alias("_order")
+    won = F.coalesce(F.col("win"), F.lit(False))
+    ranked = recency_rank(
+        silver.select("puuid", "gameCreation", *SILVER_TIEBREAK_COLUMNS),
+        bucket_rows=bucket_rows,
+        running={"_wins_so_far": won.cast("long")},
     )
-    win_ranked = _rank_by_ascending(wins, bucket_rows)
-    islands = win_ranked.groupBy("puuid", (F.col("_r") - F.col("_win_rank")).alias("_island")).agg(
-        F.count(F.lit(1)).alias("_run")
+    islands = (
+        ranked.where(won)
+        .groupBy("puuid", (F.col("recency") - F.col("_wins_so_far")).alias("_island"))
+        .agg(F.count(F.lit(1)).alias("_run"))
     )
     runs = islands.groupBy("puuid").agg(
         F.max("_run").alias("longest_win_streak"),
@@ -90,13 +93,6 @@ def win_streaks(silver: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Da
     )
 
 
-def _rank_by_ascending(wins: DataFrame, bucket_rows: int) -> DataFrame:
-    """Rank win rows by ascending recency; recency is unique per player, so no ties."""
-    neg = wins.withColumn("_t", -F.col("_order"))
-    ranked = recency_rank(neg, tiebreak=[], bucket_rows=bucket_rows, time_col="_t")
-    return ranked.withColumnRenamed("recency", "_win_rank").drop("_t")
-
-
 def daily_form(silver: DataFrame) -> DataFrame:
     """Per player and local calendar day: games, wins, win rate, pooled KDA, mean vision."""
     grouped = silver.groupBy("puuid", F.to_date("fecha_local").alias("day")).agg(

@@ -46,9 +46,14 @@ def recency_rank(
     tiebreak: list[str] | None = None,
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     time_col: str = MATCH_TIME,
+    running: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``recency`` (1 for the newest row of each key, counting up) to every row.
 
+    ``running`` maps output names to numeric columns; each output is the sum
+    of its column over the row and every newer row of the key (a running
+    total in recency order), computed with the same buckets.
+
     Buckets are ranges of ``time_col`` whose width is chosen per key from its
     row count, so ties on the match time always share a bucket and bucket
     order agrees with row order.  Steps: per-key statistics (partial
@@ -77,21 +82,30 @@ def recency_rank(
     bucketed = bucketed.withColumn(
         "_bucket", F.when(F.col(time_col).isNull(), F.lit(1 << 40)).otherwise(F.col("_bucket"))
     ).drop("_tmax", "_width")
-    sizes = bucketed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_size")
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*recency_order(tiebreak, time_col)))
+    running = running or {}
+    for i, (name, value) in enumerate(running.items()):
+        bucketed = bucketed.withColumn(f"_v{i}", value)
+    value_cols = [f"_v{i}" for i in range(len(running))]
+    sizes = bucketed.groupBy(key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_size"), *[F.sum(c).alias(f"_s{c}") for c in value_cols]
+    )
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        key,
+        "_bucket",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_s{c}").over(before), F.lit(0)).alias(f"_o{c}") for c in value_cols],
     )
-    return (
-        local.join(offsets, [key, "_bucket"])
-        .withColumn("recency", (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_bucket", "_offset", "_local")
+    inside = Window.partitionBy(key, "_bucket").orderBy(*recency_order(tiebreak, time_col))
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.withColumn("_local", F.row_number().over(inside))
+    for c in value_cols:
+        local = local.withColumn(f"_l{c}", F.sum(c).over(upto))
+    ranked = local.join(offsets, [key, "_bucket"]).withColumn(
+        "recency", (F.col("_offset") + F.col("_local")).cast("int")
     )
+    for i, name in enumerate(running):
+        c = f"_v{i}"
+        ranked = ranked.withColumn(name, F.col(f"_o{c}") + F.coalesce(F.col(f"_l{c}"), F.lit(0)))
+    drop = ["_bucket", "_offset", "_local"] + [f"{p}{c}" for c in value_cols for p in ("", "_o", "_l")]
+    return ranked.drop(*drop)

@@ -20,7 +20,7 @@ from matchform.operators.metrics import counters, kpis_from_counters
 from matchform.operators.ordering import top_recent
 from matchform.session import work_dir
 from matchform.sources.paths import table_location
-from matchform.streaming.files import batch_folder, batch_ids, read_batches, read_table_stream
+from matchform.streaming.files import batch_folder, batch_ids, read_table_stream
 
 _TOTALS_SCHEMA = T.StructType(
     [T.StructField(PLAYER_KEY, T.StringType())]
