@@ -1,8 +1,9 @@
 """Live fetching from the match REST API, as a Spark job over a table of requests.
 
 Each row of the request table names one URL.  ``fetch_responses`` runs the
-HTTP calls inside ``mapInPandas`` tasks: a repartition spreads the requests
-over ``partitions`` tasks, each with its own rate limit, and every request
+HTTP calls inside ``mapInPandas`` tasks: a round-robin repartition spreads
+the requests over ``partitions`` tasks (a fixed count that adaptive execution
+does not merge), each with its own rate limit, and every request
 gives exactly one row with its status, body and error, so one failed call
 never loses the rest of the batch.  Responses should be landed (written)
 before they are parsed: a retried task or a re-evaluated plan repeats its
@@ -105,7 +106,7 @@ def fetch_responses(
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     unique = requests.select("request_key", "url").dropDuplicates(["url"])
-    return unique.repartition(partitions, "url").mapInPandas(
+    return unique.repartition(partitions).mapInPandas(
         fetch_partition(transport, headers or {}, **options), RESPONSE_SCHEMA
     )
 
