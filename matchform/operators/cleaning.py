@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.config import (
@@ -15,6 +15,7 @@ from matchform.config import (
 )
 from matchform.functions.numeric import match_kda, wrap_integer
 from matchform.functions.time import epoch_ms_to_local_wall_time
+from matchform.operators.expand import repeat_rows
 
 COUNTER_COLUMNS = [
     "kills",
@@ -94,24 +95,40 @@ def silver_rejects(raw: DataFrame, zone: str = LOCAL_TIME_ZONE) -> DataFrame:
     """Every raw row that cleaning leaves out, with the first reason that applies.
 
     'unranked_queue', then 'junk_lane', then 'duplicate' for all but the
-    earliest-ingested raw row among those that clean to the same row.  The
-    duplicate window is partitioned by the whole cleaned row, whose hash
-    spreads evenly whatever the player.
+    earliest-ingested raw row among those that clean to the same row.  Raw
+    rows are first counted per (cleaned row, puuid, matchId, ingested_at) by
+    a partial aggregate, so a huge group of copies collapses before any
+    shuffle; the kept row of each cleaned row is found by a second partial
+    aggregate, and the reported copies are expanded back in chunks.
     """
     reason = (
         F.when(~is_ranked(F.col("queueId")), F.lit("unranked_queue"))
         .when(is_junk_lane(F.col("lane")), F.lit("junk_lane"))
     )
     tagged = raw.withColumn("reason", reason)
-    filtered = tagged.where(F.col("reason").isNull()).select(
-        "puuid", "matchId", "ingested_at", *[c.alias(f"_s_{i}") for i, c in enumerate(silver_columns(raw, zone))]
+    dropped = tagged.where(F.col("reason").isNotNull()).select("puuid", "matchId", "ingested_at", "reason")
+
+    cleaned = [c.alias(f"_s{i}") for i, c in enumerate(silver_columns(raw, zone))]
+    key_cols = [f"_s{i}" for i in range(len(SILVER_COLUMNS))]
+    kept = tagged.where(F.col("reason").isNull()).select(
+        *cleaned, F.col("puuid").alias("_p"), F.col("matchId").alias("_m"), F.col("ingested_at").alias("_t")
     )
-    key_cols = [f"_s_{i}" for i in range(len(SILVER_COLUMNS))]
-    window = Window.partitionBy(*key_cols).orderBy(F.col("ingested_at").asc_nulls_last(), F.col("matchId"))
-    duplicates = (
-        filtered.withColumn("_n", F.row_number().over(window))
-        .where(F.col("_n") > 1)
-        .select("puuid", "matchId", "ingested_at", F.lit("duplicate").alias("reason"))
+    counted = kept.groupBy(*key_cols, "_p", "_m", "_t").agg(F.count(F.lit(1)).alias("_n"))
+    first = F.struct(F.col("_t").isNull().alias("_late"), F.col("_t"), F.col("_p"), F.col("_m"))
+    keepers = counted.groupBy(*key_cols).agg(F.min(first).alias("_keep"))
+    keepers = keepers.select(*[F.col(c).alias(f"_k{c}") for c in key_cols], "_keep")
+    # Cleaned rows may hold nulls (a null lane is kept), so keys match null-safely.
+    same_row = [F.col(c).eqNullSafe(F.col(f"_k{c}")) for c in key_cols]
+    joined = counted.join(keepers, same_row, "inner")
+    is_keeper = F.coalesce(
+        (F.col("_keep._t").eqNullSafe(F.col("_t")))
+        & (F.col("_keep._p").eqNullSafe(F.col("_p")))
+        & (F.col("_keep._m").eqNullSafe(F.col("_m"))),
+        F.lit(False),
+    )
+    extra = joined.select("_p", "_m", "_t", (F.col("_n") - F.when(is_keeper, 1).otherwise(0)).alias("_extra"))
+    duplicates = repeat_rows(extra.where(F.col("_extra") > 0), "_extra").select(
+        F.col("_p").alias("puuid"), F.col("_m").alias("matchId"), F.col("_t").alias("ingested_at"),
+        F.lit("duplicate").alias("reason"),
     )
-    dropped = tagged.where(F.col("reason").isNotNull()).select("puuid", "matchId", "ingested_at", "reason")
     return dropped.unionByName(duplicates)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.config import MATCH_TIME, PLAYER_KEY, SILVER_TIEBREAK_COLUMNS
+from matchform.operators.expand import repeat_rows
 
 # Rows per bucket; sized so a bucket sorts comfortably in one task.
 DEFAULT_BUCKET_ROWS = 2_000_000
@@ -40,6 +41,12 @@ def top_recent(df: DataFrame, n: int, key: str = PLAYER_KEY, tiebreak: list[str]
     return ranked.where(F.col("recency") <= n)
 
 
+# A bucket holding more than this many times ``bucket_rows`` rows has rows
+# bunched at one match time, typically many identical copies; its copies are
+# counted map-side and numbered as one row each, then expanded again.
+HOT_BUCKET_FACTOR = 2
+
+
 def recency_rank(
     df: DataFrame,
     key: str = PLAYER_KEY,
@@ -52,60 +59,94 @@ def recency_rank(
 
     ``running`` maps output names to numeric columns; each output is the sum
     of its column over the row and every newer row of the key (a running
-    total in recency order), computed with the same buckets.
+    total in recency order, nulls adding nothing), computed with the same
+    buckets.
 
     Buckets are ranges of ``time_col`` whose width is chosen per key from its
     row count, so ties on the match time always share a bucket and bucket
     order agrees with row order.  Steps: per-key statistics (partial
     aggregation), bucket sizes and prefix offsets (small tables), then a
-    window over (key, bucket) that never holds more than about
-    ``bucket_rows`` rows unless the rows bunch in time.
+    window over (key, bucket).  Buckets that still come out oversized hold
+    rows bunched at one time; there identical rows are first counted by a
+    partial aggregate, numbered once, and expanded back to one row per copy.
     """
-    stats = df.groupBy(key).agg(
+    running = running or {}
+    order = recency_order(tiebreak, time_col)
+    columns = df.columns
+    values = [f"_v{i}" for i in range(len(running))]
+    base = df.select("*", *[value.alias(v) for v, value in zip(values, running.values())])
+
+    stats = base.groupBy(key).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max(time_col).alias("_tmax"),
         F.min(time_col).alias("_tmin"),
     )
-    stats = stats.withColumn(
-        "_width",
-        F.floor(
-            (F.col("_tmax") - F.col("_tmin")).cast("double")
-            / F.greatest(F.ceil(F.col("_rows") / F.lit(float(bucket_rows))), F.lit(1))
-        ).cast("long")
-        + F.lit(1),
+    stats = stats.select(
+        key,
+        "_tmax",
+        (
+            F.floor(
+                (F.col("_tmax") - F.col("_tmin")).cast("double")
+                / F.greatest(F.ceil(F.col("_rows") / F.lit(float(bucket_rows))), F.lit(1))
+            ).cast("long")
+            + F.lit(1)
+        ).alias("_width"),
     )
-    bucketed = df.join(stats.select(key, "_tmax", "_width"), key).withColumn(
-        "_bucket",
-        F.coalesce(F.floor((F.col("_tmax") - F.col(time_col)) / F.col("_width")), F.lit(-1)).cast("long"),
+    # A null match time sorts last; it gets the bucket after every other one.
+    bucket = F.when(F.col(time_col).isNull(), F.lit(1 << 40)).otherwise(
+        F.floor((F.col("_tmax") - F.col(time_col)) / F.col("_width")).cast("long")
     )
-    # A null match time sorts last; give it the bucket after every other one.
-    bucketed = bucketed.withColumn(
-        "_bucket", F.when(F.col(time_col).isNull(), F.lit(1 << 40)).otherwise(F.col("_bucket"))
-    ).drop("_tmax", "_width")
-    running = running or {}
-    for i, (name, value) in enumerate(running.items()):
-        bucketed = bucketed.withColumn(f"_v{i}", value)
-    value_cols = [f"_v{i}" for i in range(len(running))]
+    bucketed = base.join(stats, key).withColumn("_bucket", bucket).drop("_tmax", "_width")
+
     sizes = bucketed.groupBy(key, "_bucket").agg(
-        F.count(F.lit(1)).alias("_size"), *[F.sum(c).alias(f"_s{c}") for c in value_cols]
+        F.count(F.lit(1)).alias("_size"), *[F.sum(v).alias(f"_s{v}") for v in values]
     )
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         key,
         "_bucket",
+        "_size",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        *[F.coalesce(F.sum(f"_s{c}").over(before), F.lit(0)).alias(f"_o{c}") for c in value_cols],
+        *[F.coalesce(F.sum(f"_s{v}").over(before), F.lit(0)).alias(f"_o{v}") for v in values],
     )
-    inside = Window.partitionBy(key, "_bucket").orderBy(*recency_order(tiebreak, time_col))
+    tagged = bucketed.join(offsets, [key, "_bucket"])
+    limit = HOT_BUCKET_FACTOR * bucket_rows
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.withColumn("_local", F.row_number().over(inside))
-    for c in value_cols:
-        local = local.withColumn(f"_l{c}", F.sum(c).over(upto))
-    ranked = local.join(offsets, [key, "_bucket"]).withColumn(
-        "recency", (F.col("_offset") + F.col("_local")).cast("int")
+
+    normal = tagged.where(F.col("_size") <= limit).select(
+        "*",
+        F.row_number().over(inside).alias("_local"),
+        *[F.sum(v).over(upto).alias(f"_l{v}") for v in values],
+    )
+    normal = normal.select(
+        *columns,
+        (F.col("_offset") + F.col("_local")).cast("int").alias("recency"),
+        *[
+            (F.col(f"_o{v}") + F.coalesce(F.col(f"_l{v}"), F.lit(0))).alias(name)
+            for v, name in zip(values, running)
+        ],
+    )
+
+    grouping = [*columns, *values, "_bucket", "_offset", *[f"_o{v}" for v in values]]
+    collapsed = tagged.where(F.col("_size") > limit).groupBy(*grouping).agg(F.count(F.lit(1)).alias("_copies"))
+    weighted = collapsed.select(
+        "*",
+        F.sum("_copies").over(upto).alias("_through"),
+        *[F.sum(F.col(v) * F.col("_copies")).over(upto).alias(f"_l{v}") for v in values],
+    )
+    copies = repeat_rows(weighted, "_copies", "_copy")
+    hot = copies.select(
+        *columns,
+        (F.col("_offset") + F.col("_through") - F.col("_copies") + F.col("_copy")).cast("int").alias("recency"),
+        *[
+            (
+                F.col(f"_o{v}")
+                + F.coalesce(F.col(f"_l{v}"), F.lit(0))
+                - F.coalesce(F.col(v), F.lit(0)) * F.col("_copies")
+                + F.coalesce(F.col(v), F.lit(0)) * F.col("_copy")
+            ).alias(name)
+            for v, name in zip(values, running)
+        ],
     )
-    for i, name in enumerate(running):
-        c = f"_v{i}"
-        ranked = ranked.withColumn(name, F.col(f"_o{c}") + F.coalesce(F.col(f"_l{c}"), F.lit(0)))
-    drop = ["_bucket", "_offset", "_local"] + [f"{p}{c}" for c in value_cols for p in ("", "_o", "_l")]
-    return ranked.drop(*drop)
+    return normal.unionByName(hot)

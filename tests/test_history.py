@@ -116,3 +116,26 @@ def test_bar_and_treemap(silver):
     games = metrics.player_kpis(silver).toPandas().set_index("puuid")["games"]
     pool_games = champions.champion_pool(silver).toPandas().groupby("puuid")["games"].sum()
     assert (pool_games <= games.loc[pool_games.index]).all()
+
+
+def test_heavy_copies_take_the_collapsed_path(spark):
+    # Made-up history: one player with 60 identical rows at one time plus distinct rows.
+    rows = [("hot", 1000, "Ahri", True)] * 60 + [("hot", 1000 + i, "Lux", i % 2 == 0) for i in range(1, 30)]
+    rows += [("cold", 500 + i, "Zed", False) for i in range(7)]
+    df = spark.createDataFrame(rows, "puuid string, gameCreation long, championName string, win boolean")
+    tiebreak = ["championName", "win"]
+    plain = df.withColumn(
+        "recency", F.row_number().over(Window.partitionBy("puuid").orderBy(*recency_order(tiebreak)))
+    ).withColumn("wins", F.sum(F.col("win").cast("long")).over(
+        Window.partitionBy("puuid").orderBy(*recency_order(tiebreak)).rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = recency_rank(df, tiebreak=tiebreak, bucket_rows=5, running={"wins": F.col("win").cast("long")})
+    assert ranked.count() == df.count()
+    assert plain.exceptAll(ranked.select(*plain.columns)).isEmpty()
+
+
+def test_repeat_rows_chunks(spark):
+    from matchform.operators.expand import repeat_rows
+
+    df = spark.createDataFrame([("a", 7), ("b", 2), ("c", 0)], "k string, n long")
+    got = sorted((r.k, r._copy) for r in repeat_rows(df, "n", chunk=3).collect())
+    assert got == [("a", i) for i in range(1, 8)] + [("b", 1), ("b", 2)]

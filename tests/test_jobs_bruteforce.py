@@ -34,6 +34,17 @@ def test_silver_rejects(spark, tables):
     distinct = con.sql(f"SELECT count(*) FROM ({sql.SILVER_TRANSFORM_SQL})").fetchall()[0][0]
     assert (got["reason"] == "duplicate").sum() == filtered - distinct
     assert len(got) + distinct == len(raw)
+    # fecha_local and kda are functions of the raw columns, so raw columns identify the cleaned row.
+    source_cols = ", ".join(c for c in SILVER_COLUMNS if c not in ("fecha_local", "kda"))
+    expected = con.sql(f"""
+        SELECT puuid, matchId, ingested_at FROM (
+          SELECT *, row_number() OVER (PARTITION BY {source_cols} ORDER BY ingested_at NULLS LAST, matchId) AS rn
+          FROM match_participants
+          WHERE queueId IN (420, 440) AND (lane IS NULL OR lane NOT IN ('NONE', 'nan', 'null', 'NA', ''))
+        ) WHERE rn > 1
+    """).df()
+    dup = got[got["reason"] == "duplicate"]
+    assert_same_rows(dup[["puuid", "matchId", "ingested_at"]], expected)
 
 
 def test_reconcile(spark, tables):
