@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A JSON text whose first non-blank character opens an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
@@ -21,3 +22,25 @@ def parses_as_object(body: Column) -> Column:
 def is_ok_response(status: Column, body: Column) -> Column:
     """An HTTP 200 answer whose body is one JSON object."""
     return F.coalesce((status == 200) & parses_as_object(body), F.lit(False))
+
+
+def flatten_columns(schema: T.StructType, prefix: str = "") -> list[Column]:
+    """Columns that flatten nested structs into dotted names; arrays and maps stay whole.
+
+    ``{"a": {"b": 1}, "c": [1, 2]}`` gives columns ``a.b`` and ``c``.  Names
+    are quoted with backticks, since they contain dots.
+    """
+    out = []
+    for field in schema.fields:
+        path = f"{prefix}.{field.name}" if prefix else field.name
+        if isinstance(field.dataType, T.StructType):
+            out.extend(flatten_columns(field.dataType, path))
+        else:
+            source = ".".join(f"`{part}`" for part in path.split("."))
+            out.append(F.col(source).alias(path))
+    return out
+
+
+def flatten(df: DataFrame) -> DataFrame:
+    """Flatten every nested struct of ``df`` into dotted top-level columns."""
+    return df.select(*flatten_columns(df.schema))

@@ -168,3 +168,24 @@ def fetch_outcome(responses: DataFrame) -> DataFrame:
         F.col("first_ok_response_id").cast("long"),
         F.col("last_status").cast("int"),
     )
+
+
+ACCOUNT_SCHEMA = "puuid string, gameName string, tagLine string"
+
+
+def parse_account_responses(responses: DataFrame, time_col: str = "fetched_at") -> DataFrame:
+    """Account lookup answers (status, body) to account snapshots; failed answers give no row."""
+    ok = responses.where(is_ok_response(F.col("status"), F.col("body")))
+    return ok.select(F.from_json("body", ACCOUNT_SCHEMA).alias("a"), F.col(time_col).alias("fetched_at")).select(
+        "a.puuid", "a.gameName", "a.tagLine", "fetched_at"
+    ).where(F.col("puuid").isNotNull())
+
+
+def parse_match_id_responses(responses: DataFrame, player_col: str = "puuid", time_col: str = "fetched_at") -> DataFrame:
+    """Match-id list answers to ``match_id_lists`` rows; a body that is not a JSON array gives a null list."""
+    ok = responses.where(F.coalesce(F.col("status") == 200, F.lit(False)))
+    return ok.select(
+        F.col(player_col).alias("puuid"),
+        F.col(time_col).alias("fetched_at"),
+        F.from_json("body", "array<string>").alias("match_ids"),
+    )

@@ -31,3 +31,24 @@ def kpi_cards(kpis: DataFrame) -> DataFrame:
         return F.when(c.isNotNull(), F.concat(two_decimals(c), suffix))
 
     return long.select("puuid", "metric", text(F.col("value")).alias("value_text"), text(F.col("delta")).alias("delta_text"))
+
+
+# Display labels of the champion table, as the dashboard shows them.
+CHAMPION_LABELS = {
+    "games": "Partidas Jugadas",
+    "championName": "Campeón",
+    "win_rate": "Winrate (%)",
+    "kda": "KDA",
+}
+
+
+def champion_table_for_display(pool: DataFrame) -> DataFrame:
+    """The champion pool with the dashboard's column labels, most played first per player."""
+    return pool.orderBy("puuid", "position").select(
+        "puuid", *[F.col(c).alias(label) for c, label in CHAMPION_LABELS.items()]
+    )
+
+
+def preview(df: DataFrame, n: int, order: list) -> DataFrame:
+    """The first ``n`` rows of a table in a stated order (a top-n, planned as a bounded sort)."""
+    return df.orderBy(*order).limit(n)

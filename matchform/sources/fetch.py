@@ -124,3 +124,17 @@ def match_ids_url(host: str, region: str, puuid_col: str = "puuid"):
 def match_url(host: str, region: str, match_col: str = "match_id"):
     """URL of one match document."""
     return F.concat(F.lit(f"https://{region}.{host}/lol/match/v5/matches/"), F.col(match_col))
+
+
+def fetch_match_documents(
+    pending: DataFrame, host: str, region: str, token: str | None = None, **options
+) -> DataFrame:
+    """Fetch every pending match id (column ``match_id``) once; returns one response row per id."""
+    requests = pending.select(F.col("match_id").alias("request_key"), match_url(host, region).alias("url"))
+    return fetch_responses(requests, headers=api_headers(token), **options)
+
+
+def fetch_match_id_lists(players: DataFrame, host: str, region: str, token: str | None = None, **options) -> DataFrame:
+    """Fetch the latest match id list of every player (column ``puuid``) once."""
+    requests = players.select(F.col("puuid").alias("request_key"), match_ids_url(host, region).alias("url"))
+    return fetch_responses(requests, headers=api_headers(token), **options)

@@ -43,3 +43,11 @@ def read_or_empty(
         if _is_missing_path(error):
             return spark.createDataFrame([], schema)
         raise
+
+
+def union_batches(batches: list[DataFrame]) -> DataFrame:
+    """Union batches by column name; a column missing from a batch reads as null."""
+    result = batches[0]
+    for batch in batches[1:]:
+        result = result.unionByName(batch, allowMissingColumns=True)
+    return result
