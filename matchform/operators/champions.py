@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchform.config import ITEM_COLUMNS
 from matchform.functions.numeric import pooled_kda, round_half_even
+from matchform.functions.time import month_text
 
 
 def champion_pool(silver: DataFrame) -> DataFrame:
@@ -104,3 +106,64 @@ def champion_reach_approx(silver: DataFrame, relative_sd: float = 0.01) -> DataF
         )
         .select("championName", F.col("games").cast("long"), F.col("players_approx").cast("long"))
     )
+
+
+def lane_breakdown(silver: DataFrame) -> DataFrame:
+    """Per player and lane (null lane kept as its own group): games, win rate and pooled KDA."""
+    grouped = silver.groupBy("puuid", "lane").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if(F.coalesce(F.col("win"), F.lit(False))).alias("wins"),
+        F.sum("kills").alias("k"),
+        F.sum("deaths").alias("d"),
+        F.sum("assists").alias("a"),
+    )
+    return grouped.select(
+        "puuid",
+        "lane",
+        F.col("games").cast("long"),
+        (F.col("wins").cast("double") / F.col("games").cast("double") * 100.0).alias("win_rate"),
+        pooled_kda(F.col("k"), F.col("d"), F.col("a")).alias("kda"),
+    )
+
+
+def champion_trend(silver: DataFrame) -> DataFrame:
+    """Per champion and local month ('yyyy-MM'): games, distinct players and win rate across all players."""
+    grouped = (
+        silver.where(F.col("championName").isNotNull())
+        .groupBy("championName", month_text(F.col("fecha_local")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_distinct("puuid").alias("players"),
+            F.count_if(F.coalesce(F.col("win"), F.lit(False))).alias("wins"),
+        )
+    )
+    return grouped.select(
+        "championName",
+        "month",
+        F.col("games").cast("long"),
+        F.col("players").cast("long"),
+        (F.col("wins").cast("double") / F.col("games").cast("double") * 100.0).alias("win_rate"),
+    )
+
+
+def item_popularity(silver: DataFrame) -> DataFrame:
+    """Per champion and item id: games with the item in any slot (0 = empty slot) and their win rate.
+
+    The seven slots become one row each; an item in two slots of one match
+    counts once, so slots are de-duplicated per row before counting.
+    """
+    slots = F.array_distinct(F.array(*[F.col(c) for c in ITEM_COLUMNS]))
+    items = (
+        silver.where(F.col("championName").isNotNull())
+        .select("championName", F.coalesce(F.col("win"), F.lit(False)).alias("won"), F.explode(slots).alias("item"))
+        .where(F.col("item").isNotNull() & (F.col("item") != 0))
+    )
+    grouped = items.groupBy("championName", "item").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")
+    )
+    return grouped.select(
+        "championName",
+        F.col("item").cast("int"),
+        F.col("games").cast("long"),
+        (F.col("wins").cast("double") / F.col("games").cast("double") * 100.0).alias("win_rate"),
+    )

@@ -100,3 +100,15 @@ def win_streaks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kda_quantiles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.kda_quantiles_approx(inputs.ranked_matches(spark, tables_dir))
+
+
+def lane_breakdown_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return champions.lane_breakdown(inputs.ranked_matches(spark, tables_dir))
+
+
+def champion_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return champions.champion_trend(inputs.ranked_matches(spark, tables_dir))
+
+
+def item_popularity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return champions.item_popularity(inputs.ranked_matches(spark, tables_dir))

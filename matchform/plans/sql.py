@@ -319,3 +319,30 @@ SELECT puuid, gameName, tagLine, fetched_at FROM (
   FROM accounts
 ) WHERE rn = 1
 """
+
+# Per player and lane: games, win rate and pooled KDA.
+LANE_BREAKDOWN_SQL = """
+SELECT puuid, lane, count(*) AS games,
+  (count(*) FILTER (WHERE win))::DOUBLE / count(*)::DOUBLE * 100 AS win_rate,
+  (coalesce(sum(kills), 0) + coalesce(sum(assists), 0))::DOUBLE
+    / (CASE WHEN coalesce(sum(deaths), 0) = 0 THEN 1 ELSE sum(deaths) END)::DOUBLE AS kda
+FROM ranked_matches GROUP BY puuid, lane
+"""
+
+# Per champion and local month across players.
+CHAMPION_TREND_SQL = """
+SELECT championName, strftime(fecha_local, '%Y-%m') AS month, count(*) AS games, count(DISTINCT puuid) AS players,
+  (count(*) FILTER (WHERE win))::DOUBLE / count(*)::DOUBLE * 100 AS win_rate
+FROM ranked_matches WHERE championName IS NOT NULL GROUP BY 1, 2
+"""
+
+# Per champion and item: games holding the item in any slot, and their win rate.
+ITEM_POPULARITY_SQL = """
+WITH slots AS (
+  SELECT DISTINCT rowid AS r, championName, win, unnest([item0, item1, item2, item3, item4, item5, item6]) AS item
+  FROM (SELECT row_number() OVER () AS rowid, * FROM ranked_matches WHERE championName IS NOT NULL)
+)
+SELECT championName, CAST(item AS INTEGER) AS item, count(*) AS games,
+  (count(*) FILTER (WHERE win))::DOUBLE / count(*)::DOUBLE * 100 AS win_rate
+FROM slots WHERE item IS NOT NULL AND item <> 0 GROUP BY 1, 2
+"""

@@ -39,6 +39,9 @@ CASES = [
     ("win_streaks", gold.win_streaks_report, sql.WIN_STREAKS_SQL),
     ("changed_player_kpis", silver.changed_player_kpis_job, sql.CHANGED_PLAYER_KPIS_SQL),
     ("profile_snapshot", ingest.profile_snapshot_job, sql.PROFILE_SNAPSHOT_SQL),
+    ("lane_breakdown", gold.lane_breakdown_report, sql.LANE_BREAKDOWN_SQL),
+    ("champion_trend", gold.champion_trend_report, sql.CHAMPION_TREND_SQL),
+    ("item_popularity", gold.item_popularity_report, sql.ITEM_POPULARITY_SQL),
 ]
 
 # Histories numbered newest first: rows equal in every column may swap
