@@ -13,7 +13,6 @@ from matchform.plans import inputs
 from matchform.plans.common import copy_table, land
 from matchform.session import work_dir
 from matchform.sinks.writes import append_merging_schema, replace_table
-from matchform.sources import fetch
 from matchform.sources.paths import table_location
 
 
@@ -165,17 +164,3 @@ def bronze_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = land(documents.tracked_participants(docs, inputs.accounts(spark, tables_dir)), f"{out}/batch")
     append_merging_schema(spark, batch, raw_path)
     return spark.read.option("mergeSchema", "true").parquet(raw_path).select(*RAW_COLUMNS)
-
-
-def rest_json_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch the account of every valid typed id from the live API (one call per distinct URL).
-
-    The API token is read from the session setting ``spark.matchform.apiToken``.
-    Without network access every row reports a transport error.
-    """
-    urls = players.request_urls(inputs.player_requests(spark, tables_dir)).select(
-        F.col("request_id").cast("string").alias("request_key"), "url"
-    )
-    token = spark.conf.get("spark.matchform.apiToken", None)
-    answers = fetch.fetch_responses(urls, headers=fetch.api_headers(token), timeout=5.0, max_attempts=2, backoff=0.2)
-    return land(answers, f"{work_dir(spark, 'rest_json_fetch')}/responses")

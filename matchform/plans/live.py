@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from matchform.config import ACCOUNT_REGION, DEFAULT_API_HOST
 from matchform.operators import documents, players, quality
+from matchform.plans import inputs
 from matchform.plans.common import land
 from matchform.plans.ingest import IngestResult, ingest_landed_responses
+from matchform.session import work_dir
 from matchform.sources import fetch
 
 
@@ -72,3 +74,31 @@ def ingest_live(
         "error",
     )
     return ingest_landed_responses(spark, requests, accounts, id_lists, responses, raw_path, f"{out_root}/ingest")
+
+
+def rest_json_fetch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live ingest for the typed ids of a folder and return every API answer it landed.
+
+    Accounts are fetched first, then the match id lists of resolved players,
+    then each listed match once; ``endpoint`` tells the three apart.  The API
+    token is read from the session setting ``spark.matchform.apiToken``.
+    Without network access every account call ends as a transport-error row,
+    so the later stages have nothing to fetch.
+    """
+    out = work_dir(spark, "rest_json_fetch")
+    token = spark.conf.get("spark.matchform.apiToken", None)
+    ingest_live(
+        spark,
+        inputs.player_requests(spark, tables_dir),
+        f"{out}/match_participants",
+        out,
+        token=token,
+        timeout=5.0,
+        max_attempts=2,
+        backoff=0.2,
+    )
+    answers = [
+        spark.read.parquet(f"{out}/answers/{endpoint}").withColumn("endpoint", F.lit(endpoint))
+        for endpoint in ("accounts", "match_ids", "matches")
+    ]
+    return answers[0].unionByName(answers[1]).unionByName(answers[2])
