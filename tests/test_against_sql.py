@@ -66,7 +66,7 @@ GROUP BY t.puuid, t.gameCreation HAVING count(DISTINCT s) > 1
 
 
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, tables, name, job, statement):
+def test_job_matches_sql(spark, tables, name, job, statement):
     if name == "merge_upsert" and duck(tables).sql(UPSERT_CONFLICTS_SQL).fetchall():
         with pytest.raises(merge.MergeConflict):
             job(spark, tables)
@@ -78,7 +78,7 @@ def test_job_matches_reference_sql(spark, tables, name, job, statement):
 
 
 @pytest.mark.parametrize("name,job,statement", RANKED, ids=[c[0] for c in RANKED])
-def test_numbering_matches_reference_sql(spark, tables, name, job, statement):
+def test_numbering_matches_sql(spark, tables, name, job, statement):
     actual = job(spark, tables).toPandas()
     expected = duck(tables).sql(statement).df()
     assert list(actual.columns) == list(expected.columns)
