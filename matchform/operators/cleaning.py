@@ -67,6 +67,25 @@ def silver_columns(raw: DataFrame, zone: str = LOCAL_TIME_ZONE, narrow: bool = F
     return out
 
 
+def cast_columns(df: DataFrame, types: dict[str, str], on_overflow: str = "error") -> DataFrame:
+    """Cast columns by a name-to-type mapping, choosing what happens to values that do not fit.
+
+    ``error`` raises (ANSI cast), ``null`` gives null (``try_cast``) and ``wrap``
+    wraps integers the way a C cast does.  Columns not in ``types`` are kept.
+    """
+    if on_overflow not in ("error", "null", "wrap"):
+        raise ValueError(f"unknown overflow policy {on_overflow!r}")
+
+    def cast(name: str, kind: str) -> Column:
+        if on_overflow == "null":
+            return F.col(name).try_cast(kind)
+        if on_overflow == "wrap" and kind in ("tinyint", "smallint", "int"):
+            return wrap_integer(F.col(name), kind)
+        return F.col(name).cast(kind)
+
+    return df.select(*[cast(c, types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+
+
 def filter_ranked_rows(raw: DataFrame) -> DataFrame:
     """Ranked queues only, then junk lanes dropped (null lanes kept)."""
     return drop_junk_lanes(keep_ranked_queues(raw))

@@ -16,15 +16,31 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Target shuffle partition size after coalescing, and scan split size:
+    # both keep a task's working set well inside executor memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "matchform", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create or get a session with the recommended settings."""
+def build_session(
+    app_name: str = "matchform",
+    master: str | None = None,
+    conf: dict | None = None,
+    shuffle_partitions: int | None = None,
+) -> SparkSession:
+    """Create or get a session with the recommended settings.
+
+    On a cluster, set ``shuffle_partitions`` to a few times the total
+    executor cores (or the shuffled bytes / 128 MB, whichever is larger);
+    adaptive execution coalesces partitions that come out small.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():

@@ -70,3 +70,13 @@ def test_rejects_give_reasons(spark):
     rejects = cleaning.silver_rejects(golden_raw(spark)).collect()
     reasons = sorted(r.reason for r in rejects)
     assert reasons == ["duplicate", "junk_lane", "unranked_queue"]
+
+
+def test_cast_policies(spark):
+    df = spark.createDataFrame([(130, None), (-3, 5)], "v long, w long")
+    wrap = [tuple(r) for r in cleaning.cast_columns(df, {"v": "tinyint"}, "wrap").collect()]
+    assert wrap == [(-126, None), (-3, 5)]
+    null = [tuple(r) for r in cleaning.cast_columns(df, {"v": "tinyint"}, "null").collect()]
+    assert null == [(None, None), (-3, 5)]
+    with pytest.raises(Exception):
+        cleaning.cast_columns(df, {"v": "tinyint"}, "error").collect()
