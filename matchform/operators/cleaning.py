@@ -40,11 +40,14 @@ def is_junk_lane(lane: Column, junk=JUNK_LANES) -> Column:
 
 
 def keep_ranked_queues(raw: DataFrame, queues=RANKED_QUEUES) -> DataFrame:
-    return raw.where(is_ranked(F.col("queueId"), queues))
+    """Ranked rows only.  Written as a plain ``IN`` (a null queue fails it) so
+    that Parquet scans receive the predicate and skip row groups."""
+    return raw.where(F.col("queueId").isin(*queues))
 
 
 def drop_junk_lanes(raw: DataFrame, junk=JUNK_LANES) -> DataFrame:
-    return raw.where(~is_junk_lane(F.col("lane"), junk))
+    """Drop junk lanes, keep null lanes; ``IS NULL OR NOT IN`` pushes down to the scan."""
+    return raw.where(F.col("lane").isNull() | ~F.col("lane").isin(*junk))
 
 
 def silver_columns(raw: DataFrame, zone: str = LOCAL_TIME_ZONE, narrow: bool = False) -> list[Column]:
