@@ -69,6 +69,8 @@ def recency_rank(
     window over (key, bucket).  Buckets that still come out oversized hold
     rows bunched at one time; there identical rows are first counted by a
     partial aggregate, numbered once, and expanded back to one row per copy.
+    Whether such buckets exist is checked on the bucket sizes before the
+    plan is built, so the common case runs a single window stage.
     """
     running = running or {}
     order = recency_order(tiebreak, time_col)
@@ -128,6 +130,11 @@ def recency_rank(
         ],
     )
 
+    # Oversized buckets are rare; their branch is planned only when the bucket
+    # sizes (a small table) show one.
+    if offsets.where(F.col("_size") > limit).isEmpty():
+        return normal
+
     grouping = [*columns, *values, "_bucket", "_offset", *[f"_o{v}" for v in values]]
     collapsed = tagged.where(F.col("_size") > limit).groupBy(*grouping).agg(F.count(F.lit(1)).alias("_copies"))
     weighted = collapsed.select(
