@@ -9,11 +9,13 @@ from __future__ import annotations
 from matchform.config import (
     JUNK_LANES,
     LOCAL_TIME_ZONE,
+    NARROW_BITS,
     NARROW_TYPES,
     RANKED_QUEUES,
     RECENT_MATCHES,
     SILVER_TIEBREAK_COLUMNS,
 )
+from matchform.functions.text import WHITE_SPACE_CLASS
 
 _QUEUES = ", ".join(str(q) for q in RANKED_QUEUES)
 _JUNK = ", ".join(f"'{v}'" for v in JUNK_LANES)
@@ -346,3 +348,83 @@ SELECT championName, CAST(item AS INTEGER) AS item, count(*) AS games,
   (count(*) FILTER (WHERE win))::DOUBLE / count(*)::DOUBLE * 100 AS win_rate
 FROM slots WHERE item IS NOT NULL AND item <> 0 GROUP BY 1, 2
 """
+
+_STRIP = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+_VALID_ID = "coalesce(strpos(riot_id, '#') > 0, false)"
+
+# Typed ids split at the first '#', white space stripped from both parts.
+PARSE_PLAYER_IDS_SQL = f"""
+SELECT request_id,
+  CASE WHEN {_VALID_ID} THEN regexp_replace(substr(riot_id, 1, strpos(riot_id, '#') - 1), '{_STRIP}', '', 'g') END
+    AS game_name,
+  CASE WHEN {_VALID_ID} THEN regexp_replace(substr(riot_id, strpos(riot_id, '#') + 1), '{_STRIP}', '', 'g') END
+    AS tag_line,
+  {_VALID_ID} AS is_valid
+FROM player_requests
+"""
+
+# Requests resolved through each player's latest profile, ignoring case.
+ACCOUNT_LOOKUP_SQL = f"""
+WITH p AS ({PARSE_PLAYER_IDS_SQL}), profiles AS ({PROFILE_SNAPSHOT_SQL})
+SELECT p.request_id, r.puuid, r.puuid IS NOT NULL AS resolved
+FROM p LEFT JOIN profiles r
+  ON p.is_valid AND lower(p.game_name) = lower(r.gameName) AND lower(p.tag_line) = lower(r.tagLine)
+"""
+
+# KPIs of every player some request resolves to.
+REQUESTED_PLAYER_KPIS_SQL = _kpis_over(
+    f"(SELECT * FROM ranked_matches WHERE puuid IN (SELECT puuid FROM ({ACCOUNT_LOOKUP_SQL}) WHERE resolved))"
+)
+
+# KPIs of the players the most requested typed id (ties: smallest text) resolves to.
+SINGLE_PLAYER_REPORT_SQL = _kpis_over(
+    f"""(SELECT * FROM ranked_matches WHERE puuid IN (
+      SELECT puuid FROM ({ACCOUNT_LOOKUP_SQL}) a JOIN player_requests q USING (request_id)
+      WHERE a.resolved AND q.riot_id = (
+        SELECT riot_id FROM player_requests WHERE strpos(riot_id, '#') > 0
+        GROUP BY riot_id ORDER BY count(*) DESC, riot_id LIMIT 1)))"""
+)
+
+# The three KPI cards per player, two decimals, '%' on win rate only.
+KPI_CARDS_SQL = f"""
+WITH k AS ({PLAYER_KPIS_SQL})
+SELECT puuid, 'win_rate' AS metric, printf('%.2f', win_rate) || '%' AS value_text,
+  printf('%.2f', win_rate_delta) || '%' AS delta_text FROM k
+UNION ALL SELECT puuid, 'kda', printf('%.2f', kda), printf('%.2f', kda_delta) FROM k
+UNION ALL SELECT puuid, 'vision', printf('%.2f', vision), printf('%.2f', vision_delta) FROM k
+"""
+
+# Stored counters outside their original narrow integer types.
+NARROW_TYPE_OVERFLOW_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, '{kind}' AS narrow_type,
+  count(*) FILTER (WHERE {c} < {-(1 << (NARROW_BITS[kind] - 1))} OR {c} > {(1 << (NARROW_BITS[kind] - 1)) - 1})
+    AS out_of_range,
+  count(*) FILTER (WHERE {c} IS NULL) AS nulls, CAST(max({c}) AS INTEGER) AS max_value FROM ranked_matches"""
+    for c, kind in NARROW_TYPES.items()
+)
+
+_OK_RESPONSE = "status = 200 AND json_valid(body) AND (CASE WHEN json_valid(body) THEN json_type(body) END) = 'OBJECT'"
+_LISTED = "SELECT DISTINCT puuid, unnest(match_ids) AS match_id FROM match_id_lists"
+
+# Listed match ids without a usable response, with how many players list each.
+PENDING_MATCH_FETCHES_SQL = f"""
+SELECT l.match_id, count(DISTINCT l.puuid) AS listed_by FROM ({_LISTED}) l
+WHERE l.match_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM match_responses r WHERE r.match_id = l.match_id AND {_OK_RESPONSE})
+GROUP BY l.match_id
+"""
+
+# Per listing player: listed, fetched and landed match ids.
+INGEST_COVERAGE_SQL = f"""
+WITH l AS (SELECT DISTINCT puuid, match_id FROM ({_LISTED}) WHERE match_id IS NOT NULL),
+ok AS (SELECT DISTINCT match_id FROM match_responses WHERE {_OK_RESPONSE}),
+landed AS (SELECT DISTINCT puuid, matchId AS match_id FROM match_participants),
+players AS (SELECT DISTINCT puuid FROM match_id_lists)
+SELECT p.puuid,
+  count(l.match_id) AS listed,
+  count(l.match_id) FILTER (WHERE l.match_id IN (SELECT match_id FROM ok)) AS fetched,
+  count(l.match_id) FILTER (WHERE EXISTS (
+    SELECT 1 FROM landed d WHERE d.puuid = l.puuid AND d.match_id = l.match_id)) AS landed,
+  count(l.match_id) - count(l.match_id) FILTER (WHERE l.match_id IN (SELECT match_id FROM ok)) AS missing_fetch
+FROM players p LEFT JOIN l USING (puuid) GROUP BY p.puuid
+"""

@@ -42,6 +42,14 @@ CASES = [
     ("lane_breakdown", gold.lane_breakdown_report, sql.LANE_BREAKDOWN_SQL),
     ("champion_trend", gold.champion_trend_report, sql.CHAMPION_TREND_SQL),
     ("item_popularity", gold.item_popularity_report, sql.ITEM_POPULARITY_SQL),
+    ("parse_player_ids", ingest.parse_player_ids_report, sql.PARSE_PLAYER_IDS_SQL),
+    ("account_lookup", ingest.account_lookup_job, sql.ACCOUNT_LOOKUP_SQL),
+    ("requested_player_kpis", gold.requested_player_kpis_report, sql.REQUESTED_PLAYER_KPIS_SQL),
+    ("single_player_report", gold.single_player_report, sql.SINGLE_PLAYER_REPORT_SQL),
+    ("kpi_cards", gold.kpi_cards_report, sql.KPI_CARDS_SQL),
+    ("narrow_type_overflow", silver.narrow_type_overflow_report, sql.NARROW_TYPE_OVERFLOW_SQL),
+    ("pending_match_fetches", ingest.pending_match_fetches_report, sql.PENDING_MATCH_FETCHES_SQL),
+    ("ingest_coverage", ingest.ingest_coverage_report, sql.INGEST_COVERAGE_SQL),
 ]
 
 # Histories numbered newest first: rows equal in every column may swap
