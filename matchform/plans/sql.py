@@ -9,6 +9,8 @@ from __future__ import annotations
 from matchform.config import (
     JUNK_LANES,
     LOCAL_TIME_ZONE,
+    ACCOUNT_REGION,
+    DEFAULT_API_HOST,
     NARROW_BITS,
     NARROW_TYPES,
     RANKED_QUEUES,
@@ -428,3 +430,55 @@ SELECT p.puuid,
   count(l.match_id) - count(l.match_id) FILTER (WHERE l.match_id IN (SELECT match_id FROM ok)) AS missing_fetch
 FROM players p LEFT JOIN l USING (puuid) GROUP BY p.puuid
 """
+
+# Account lookup URL of every valid typed id (url_encode keeps only A-Z a-z 0-9 - . _ ~).
+REQUEST_URLS_SQL = f"""
+SELECT request_id,
+  'https://{ACCOUNT_REGION}.{DEFAULT_API_HOST}/riot/account/v1/accounts/by-riot-id/'
+    || url_encode(game_name) || '/' || url_encode(tag_line) AS url
+FROM ({PARSE_PLAYER_IDS_SQL}) WHERE is_valid
+"""
+
+# Every landed response classified, with whether a retry may help.
+RESPONSE_DECODE_SQL = f"""
+SELECT response_id, match_id, attempt, status,
+  CASE WHEN status IS NULL THEN 'transport_error' WHEN status <> 200 THEN 'http_error'
+       WHEN body IS NULL OR NOT ({_OK_RESPONSE}) THEN 'bad_json' ELSE 'ok' END AS outcome,
+  coalesce(status IS NULL OR status = 429 OR status BETWEEN 500 AND 599, false) AS retryable
+FROM match_responses
+"""
+
+# Per match id: requests, retries, first usable answer and last status.
+FETCH_OUTCOME_SQL = f"""
+SELECT match_id, count(*) AS requests, count(*) FILTER (WHERE attempt > 1) AS retries,
+  coalesce(bool_or({_OK_RESPONSE}), false) AS ok,
+  arg_min(response_id, (requested_at, response_id)) FILTER (WHERE {_OK_RESPONSE}) AS first_ok_response_id,
+  arg_max(status, (requested_at, response_id)) AS last_status
+FROM match_responses GROUP BY match_id
+"""
+
+_RECONCILE_KEY = "{a}.puuid = {b}.puuid AND {a}.gameCreation = {b}.gameCreation"
+_DIFFERING = ", ".join(
+    f"CASE WHEN s.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in SILVER_TIEBREAK_COLUMNS
+)
+
+# Keys whose stored rows and freshly cleaned rows are not one equal row each.
+RECONCILE_SILVER_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM ({SILVER_TRANSFORM_SQL})),
+t AS (SELECT DISTINCT * FROM ranked_matches),
+sn AS (SELECT puuid, gameCreation, count(*) AS n FROM s GROUP BY ALL),
+tn AS (SELECT puuid, gameCreation, count(*) AS n FROM t GROUP BY ALL),
+k AS (
+  SELECT coalesce(sn.puuid, tn.puuid) AS puuid, coalesce(sn.gameCreation, tn.gameCreation) AS gameCreation,
+    CASE WHEN sn.n IS NULL THEN 'only_target' WHEN tn.n IS NULL THEN 'only_source'
+         WHEN sn.n > 1 OR tn.n > 1 THEN 'ambiguous' ELSE 'differs' END AS status
+  FROM sn FULL JOIN tn ON {_RECONCILE_KEY.format(a="sn", b="tn")}
+), d AS (
+  SELECT k.puuid, k.gameCreation, k.status,
+    CASE WHEN k.status = 'differs' THEN list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS differing
+  FROM k
+  LEFT JOIN s ON k.status = 'differs' AND {_RECONCILE_KEY.format(a="s", b="k")}
+  LEFT JOIN t ON k.status = 'differs' AND {_RECONCILE_KEY.format(a="t", b="k")}
+)
+SELECT * FROM d WHERE status <> 'differs' OR len(differing) > 0
+"""

@@ -50,6 +50,10 @@ CASES = [
     ("narrow_type_overflow", silver.narrow_type_overflow_report, sql.NARROW_TYPE_OVERFLOW_SQL),
     ("pending_match_fetches", ingest.pending_match_fetches_report, sql.PENDING_MATCH_FETCHES_SQL),
     ("ingest_coverage", ingest.ingest_coverage_report, sql.INGEST_COVERAGE_SQL),
+    ("request_urls", ingest.request_urls_report, sql.REQUEST_URLS_SQL),
+    ("response_decode", ingest.response_decode_report, sql.RESPONSE_DECODE_SQL),
+    ("fetch_outcome", ingest.fetch_outcome_report, sql.FETCH_OUTCOME_SQL),
+    ("reconcile_silver", silver.reconcile_silver_report, sql.RECONCILE_SILVER_SQL),
 ]
 
 # Histories numbered newest first: rows equal in every column may swap
