@@ -482,3 +482,6 @@ k AS (
 )
 SELECT * FROM d WHERE status <> 'differs' OR len(differing) > 0
 """
+
+# The streamed KPIs, once the whole raw table has arrived, equal the batch KPIs from raw rows.
+PLAYER_KPIS_STREAM_SQL = PLAYER_KPIS_FROM_BRONZE_SQL

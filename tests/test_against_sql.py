@@ -8,6 +8,7 @@ import pytest
 
 from matchform.operators import merge
 from matchform.plans import gold, ingest, silver, sql, storage
+from matchform.streaming import kpi_stream
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
@@ -54,6 +55,7 @@ CASES = [
     ("response_decode", ingest.response_decode_report, sql.RESPONSE_DECODE_SQL),
     ("fetch_outcome", ingest.fetch_outcome_report, sql.FETCH_OUTCOME_SQL),
     ("reconcile_silver", silver.reconcile_silver_report, sql.RECONCILE_SILVER_SQL),
+    ("player_kpis_stream", kpi_stream.player_kpis_stream_job, sql.PLAYER_KPIS_STREAM_SQL),
 ]
 
 # Histories numbered newest first: rows equal in every column may swap
