@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from matchform.sources.paths import table_location
+from matchform.sources.tables import StoredTable
 
-def copy_table(spark: SparkSession, source_path: str, target_path: str, fmt: str = "parquet") -> None:
-    """Write a complete copy of a stored table (used to work on read-only inputs)."""
-    spark.read.format(fmt).load(source_path).write.format(fmt).mode("error").save(target_path)
+
+def working_table(tables_dir: str, name: str, out_root: str) -> StoredTable:
+    """Table ``name`` of a read-only folder, with this run's writes going to ``out_root``.
+
+    Nothing is copied: reads see the stored files and the run's own, appends
+    add files under ``out_root`` only.
+    """
+    return StoredTable(f"{out_root}/{name}", base=(table_location(tables_dir, name),))
 
 
 def land(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from matchform.config import ACCOUNT_REGION, DEFAULT_API_HOST, RAW_COLUMNS
 from matchform.operators import documents, players, quality
 from matchform.plans import inputs
-from matchform.plans.common import copy_table, land
+from matchform.plans.common import land, working_table
 from matchform.session import work_dir
 from matchform.sinks.writes import append_merging_schema, replace_table
-from matchform.sources.paths import table_location
+from matchform.sources.tables import StoredTable, read_table
 
 
 @dataclass
@@ -32,7 +32,7 @@ def ingest_landed_responses(
     accounts: DataFrame,
     id_lists: DataFrame,
     responses: DataFrame,
-    raw_path: str,
+    raw_path: str | StoredTable,
     out_root: str,
 ) -> IngestResult:
     """Typed ids to tracked players' participant rows, from landed API responses.
@@ -156,11 +156,10 @@ def bronze_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append freshly parsed tracked rows to a copy of the raw table and read it back whole."""
+    """Append freshly parsed tracked rows to the raw table and read it back whole."""
     out = work_dir(spark, "bronze_append")
-    raw_path = f"{out}/match_participants"
-    copy_table(spark, table_location(tables_dir, "match_participants"), raw_path)
+    raw_path = working_table(tables_dir, "match_participants", out)
     docs = documents.first_ok_responses(inputs.responses(spark, tables_dir))
     batch = land(documents.tracked_participants(docs, inputs.accounts(spark, tables_dir)), f"{out}/batch")
     append_merging_schema(spark, batch, raw_path)
-    return spark.read.option("mergeSchema", "true").parquet(raw_path).select(*RAW_COLUMNS)
+    return read_table(spark, raw_path, merge_schema=True).select(*RAW_COLUMNS)

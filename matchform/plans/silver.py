@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform.config import SILVER_SCHEMA
 from matchform.operators import cleaning, incremental, metrics, quality
 from matchform.plans import inputs
-from matchform.plans.common import copy_table, land
+from matchform.plans.common import land, working_table
 from matchform.session import work_dir
 from matchform.sinks.writes import append_merging_schema, replace_table
-from matchform.sources.paths import table_location
-from matchform.sources.tables import read_or_empty
+from matchform.sources.tables import StoredTable, read_or_empty, read_table
 
 
 @dataclass
@@ -26,7 +25,9 @@ class RefreshResult:
     wrote: bool  # False when nothing was pending
 
 
-def refresh_silver(spark: SparkSession, raw: DataFrame, silver_path: str, staging_path: str) -> RefreshResult:
+def refresh_silver(
+    spark: SparkSession, raw: DataFrame, silver_path: str | StoredTable, staging_path: str
+) -> RefreshResult:
     """Load raw rows newer than each player's mark into the cleaned table at ``silver_path``.
 
     The batch is landed under ``staging_path`` first: the audit counts and the
@@ -60,19 +61,16 @@ def silver_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace a copy of the cleaned table by its distinct rows, atomically."""
-    out = work_dir(spark, "silver_dedup")
-    target = f"{out}/ranked_matches"
-    copy_table(spark, table_location(tables_dir, "ranked_matches"), target)
-    replace_table(spark, spark.read.parquet(target).distinct(), target)
-    return spark.read.parquet(target)
+    """Replace the cleaned table by its distinct rows, atomically, as a new version in a work folder."""
+    target = working_table(tables_dir, "ranked_matches", work_dir(spark, "silver_dedup"))
+    replace_table(spark, read_table(spark, target).distinct(), target)
+    return read_table(spark, target.rewritten())
 
 
 def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental load of the raw table into a working copy of the cleaned table."""
+    """Incremental load of the raw table into the cleaned table, appending to a work folder."""
     out = work_dir(spark, "silver_refresh")
-    target = f"{out}/ranked_matches"
-    copy_table(spark, table_location(tables_dir, "ranked_matches"), target)
+    target = working_table(tables_dir, "ranked_matches", out)
     result = refresh_silver(spark, inputs.raw_participants(spark, tables_dir), target, f"{out}/staging")
     return result.appended
 
@@ -80,8 +78,7 @@ def silver_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-player counts before and after an incremental load."""
     out = work_dir(spark, "load_audit")
-    target = f"{out}/ranked_matches"
-    copy_table(spark, table_location(tables_dir, "ranked_matches"), target)
+    target = working_table(tables_dir, "ranked_matches", out)
     result = refresh_silver(spark, inputs.raw_participants(spark, tables_dir), target, f"{out}/staging")
     return result.audit
 
@@ -121,11 +118,10 @@ def changed_player_kpis(updated_silver: DataFrame, appended: DataFrame) -> DataF
 
 
 def changed_player_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run an incremental load on a working copy, then recompute KPIs of the players who gained rows."""
+    """Run an incremental load, then recompute KPIs of the players who gained rows."""
     out = work_dir(spark, "changed_player_kpis")
-    target = f"{out}/ranked_matches"
-    copy_table(spark, table_location(tables_dir, "ranked_matches"), target)
+    target = working_table(tables_dir, "ranked_matches", out)
     result = refresh_silver(spark, inputs.raw_participants(spark, tables_dir), target, f"{out}/staging")
-    return changed_player_kpis(spark.read.parquet(target), result.appended)
+    return changed_player_kpis(read_table(spark, target, merge_schema=True), result.appended)
 
 

@@ -13,24 +13,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.sources.paths import path_exists, rename
+from matchform.sources.tables import StoredTable, as_table, read_table
 
 SAVE_MODES = ("overwrite", "append", "error", "ignore")
 
 
+class TableExists(RuntimeError):
+    """Save mode ``error`` met a table that already holds rows."""
+
+
 def write_table(
     df: DataFrame,
-    path: str,
+    path: str | StoredTable,
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
-) -> None:
-    """Write ``df`` under one of the save modes, optionally partitioned by columns."""
+) -> StoredTable:
+    """Write ``df`` under one of the save modes, optionally partitioned by columns.
+
+    Returns the table as it stands after the write.  For a table with base
+    folders, ``error`` and ``ignore`` look at every folder (raising
+    :class:`TableExists` for ``error``), ``append`` adds files to the own
+    folder and ``overwrite`` replaces the table by the own folder alone.
+    """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
+    table = as_table(path)
+    if table.base and table.exists(df.sparkSession):
+        if mode == "error":
+            raise TableExists(f"table at {table.path} already exists")
+        if mode == "ignore":
+            return table
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(table.path)
+    return table.rewritten() if mode == "overwrite" else table
 
 
 def conform_to(df: DataFrame, target_schema) -> DataFrame:
@@ -48,26 +66,29 @@ def conform_to(df: DataFrame, target_schema) -> DataFrame:
     )
 
 
-def append_merging_schema(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def append_merging_schema(spark: SparkSession, df: DataFrame, path: str | StoredTable, fmt: str = "parquet") -> None:
     """Append a batch; new columns join the table and older rows read them as null.
 
     The batch is cast to the table's existing column types first, because a
     merged read fails on conflicting types (e.g. bigint against int).
     """
-    if path_exists(spark, path):
-        existing = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+    table = as_table(path)
+    if table.exists(spark):
+        existing = read_table(spark, table, fmt, merge_schema=True).schema
         df = conform_to(df, existing)
-    df.write.format(fmt).mode("append").option("mergeSchema", "true").save(path)
+    df.write.format(fmt).mode("append").option("mergeSchema", "true").save(table.path)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
+def replace_table(spark: SparkSession, df: DataFrame, path: str | StoredTable, fmt: str = "parquet") -> str | None:
     """Replace the table at ``path`` by ``df`` without ever exposing a partial table.
 
     ``df`` may read the table it replaces: it is written completely to a
     sibling folder first, then the old folder is renamed aside and the new one
     renamed into place.  The previous version is kept at the returned path so
-    its owner can decide when to drop it.
+    its owner can decide when to drop it.  A table's base folders are never
+    touched; after the replacement the table is its own folder alone.
     """
+    path = as_table(path).path
     token = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}.__staging-{token}"
     df.write.format(fmt).mode("error").save(staging)

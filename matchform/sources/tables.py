@@ -2,18 +2,58 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from matchform.sources.paths import table_location
+from matchform.sources.paths import path_exists, table_location
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table whose rows are the files of ``path`` plus those of read-only ``base`` folders.
+
+    In production a table is one folder: ``StoredTable(path)``, or simply the
+    path.  A run that must leave its input untouched (a backfill against a
+    published snapshot, a rehearsal of a load) names the input as ``base``
+    and a folder of its own as ``path``: reads see both, appends and inserts
+    add files to ``path`` only, so the input is never copied.  A full rewrite
+    (upsert, overwrite, de-duplication) writes the new version to ``path``;
+    from then on the table is ``StoredTable(path)``.
+    """
+
+    path: str
+    base: tuple[str, ...] = ()
 
+    def folders(self, spark: SparkSession) -> list[str]:
+        """The existing folders (or files) holding the table's rows."""
+        return [p for p in (*self.base, self.path) if path_exists(spark, p)]
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet", merge_schema: bool = False) -> DataFrame:
+    def exists(self, spark: SparkSession) -> bool:
+        return bool(self.folders(spark))
+
+    def rewritten(self) -> StoredTable:
+        """The table after a full rewrite into its own folder."""
+        return StoredTable(self.path)
+
+
+def as_table(table: str | StoredTable) -> StoredTable:
+    """A path, or a table as it is."""
+    return table if isinstance(table, StoredTable) else StoredTable(table)
+
+
+def read_table(
+    spark: SparkSession, path: str | StoredTable, fmt: str = "parquet", merge_schema: bool = False
+) -> DataFrame:
     """Read a stored table.  ``merge_schema`` unions the columns of all files."""
     reader = spark.read.format(fmt)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
+    if isinstance(path, StoredTable):
+        # A table with no existing folder reads its own path, which fails as a missing path.
+        return reader.load(path.folders(spark) or [path.path])
     return reader.load(path)
 
 
@@ -28,7 +68,7 @@ def _is_missing_path(error: AnalysisException) -> bool:
 
 
 def read_or_empty(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", merge_schema: bool = False
+    spark: SparkSession, path: str | StoredTable, schema: T.StructType, fmt: str = "parquet", merge_schema: bool = False
 ) -> DataFrame:
     """Read a table, or an empty one with ``schema`` when the path does not exist.
 

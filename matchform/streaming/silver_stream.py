@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform.config import RAW_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from matchform.operators.cleaning import silver_transform
 from matchform.operators.merge import KEY_PREDICATE, merge_insert_only
-from matchform.plans.common import copy_table
+from matchform.plans.common import working_table
 from matchform.session import work_dir
 from matchform.sources.paths import table_location
+from matchform.sources.tables import StoredTable
 from matchform.streaming.files import read_table_stream
 
 
 def run_silver_stream(
     spark: SparkSession,
     raw_path: str,
-    silver_path: str,
+    silver_path: str | StoredTable,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
@@ -43,9 +44,8 @@ def run_silver_stream(
 
 
 def silver_refresh_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the raw table into a working copy of the cleaned table; return the table after the stream."""
+    """Stream the raw table into the cleaned table (inserts go to a work folder); return the table after."""
     out = work_dir(spark, "silver_refresh_stream")
-    target = f"{out}/ranked_matches"
-    copy_table(spark, table_location(tables_dir, "ranked_matches"), target)
+    target = working_table(tables_dir, "ranked_matches", out)
     run_silver_stream(spark, table_location(tables_dir, "match_participants"), target, f"{out}/checkpoint")
-    return spark.read.schema(SILVER_SCHEMA).parquet(target).select(*SILVER_COLUMNS)
+    return spark.read.schema(SILVER_SCHEMA).parquet(*target.folders(spark)).select(*SILVER_COLUMNS)

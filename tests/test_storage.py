@@ -8,7 +8,8 @@ import uuid
 import pytest
 
 from matchform.operators import merge
-from matchform.sinks.writes import append_merging_schema, replace_table, write_table
+from matchform.sinks.writes import TableExists, append_merging_schema, replace_table, write_table
+from matchform.sources.tables import StoredTable, read_table
 
 PRED = "source.id = target.id"
 
@@ -93,3 +94,41 @@ def test_replace_reads_its_own_table(spark, folder):
     table(spark, [(1, "x"), (1, "x"), (2, "y")]).write.parquet(path)
     replace_table(spark, spark.read.parquet(path).distinct(), path)
     assert read(spark, path) == [(1, "x"), (2, "y")]
+
+
+def test_table_over_a_read_only_base(spark, folder):
+    base = f"{folder}/base"
+    table(spark, [(1, "x"), (2, "y")]).write.parquet(base)
+    before = sorted(os.listdir(base))
+    working = StoredTable(f"{folder}/own", base=(base,))
+    append_merging_schema(spark, table(spark, [(3, "w")]), working)
+    merge.merge_insert_only(spark, table(spark, [(2, "z"), (4, "q")]), working, PRED)
+    assert sorted(tuple(r) for r in read_table(spark, working).collect()) == [(1, "x"), (2, "y"), (3, "w"), (4, "q")]
+    assert read(spark, f"{folder}/own") == [(3, "w"), (4, "q")]
+    assert sorted(os.listdir(base)) == before
+
+
+def test_upsert_over_a_base_writes_the_new_version_to_its_own_folder(spark, folder):
+    base = f"{folder}/base"
+    table(spark, [(1, "x"), (2, "y")]).write.parquet(base)
+    working = StoredTable(f"{folder}/own", base=(base,))
+    merge.merge_upsert(spark, table(spark, [(2, "z"), (3, "w")]), working, PRED)
+    assert read(spark, working.rewritten().path) == [(1, "x"), (2, "z"), (3, "w")]
+    assert read(spark, base) == [(1, "x"), (2, "y")]
+
+
+def test_save_modes_over_a_base(spark, folder):
+    base = f"{folder}/base"
+    table(spark, [(1, "x"), (2, "y")]).write.parquet(base)
+    batch = table(spark, [(9, "b")])
+    outcomes = {}
+    for mode in ("overwrite", "append", "error", "ignore"):
+        working = StoredTable(f"{folder}/{mode}", base=(base,))
+        try:
+            working = write_table(batch, working, mode)
+            raised = False
+        except TableExists:
+            raised = True
+        outcomes[mode] = (raised, read_table(spark, working).count())
+    assert outcomes == {"overwrite": (False, 1), "append": (False, 3), "error": (True, 2), "ignore": (False, 2)}
+    assert read(spark, base) == [(1, "x"), (2, "y")]
