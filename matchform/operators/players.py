@@ -43,14 +43,18 @@ def account_lookup(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     profiles = latest_profiles(accounts).select(
         "puuid", F.lower("gameName").alias("_name"), F.lower("tagLine").alias("_tag")
     ).where(F.col("_name").isNotNull() & F.col("_tag").isNotNull())
-    wanted = parsed.where("is_valid").select("_name", "_tag").distinct()
+    valid = parsed.where("is_valid")
+    wanted = valid.select("_name", "_tag").distinct()
     resolved = wanted.join(profiles, ["_name", "_tag"])
-    joined = parsed.join(resolved, ["_name", "_tag"], "left")
-    return joined.select(
-        "request_id",
-        F.when(F.col("is_valid"), F.col("puuid")).alias("puuid"),
-        (F.col("is_valid") & F.col("puuid").isNotNull()).alias("resolved"),
+    joined = valid.join(resolved, ["_name", "_tag"], "left").select(
+        "request_id", "puuid", F.col("puuid").isNotNull().alias("resolved")
+    )
+    # Invalid requests have no key; kept out of the join, they cannot pile up
+    # in the single shuffle partition that null keys hash to.
+    invalid = parsed.where(~F.col("is_valid")).select(
+        "request_id", F.lit(None).cast("string").alias("puuid"), F.lit(False).alias("resolved")
     )
+    return joined.unionByName(invalid)
 
 
 def resolved_players(requests: DataFrame, accounts: DataFrame) -> DataFrame:
