@@ -28,17 +28,23 @@ def rolling_form(silver: DataFrame, span: int = 10, bucket_rows: int = DEFAULT_B
     After numbering, rows are cut into blocks of consecutive recency.  Each
     block also receives copies of the first ``span - 1`` rows of the next
     (older) block, so a bounded window inside (player, block) sees every row
-    it needs while a long history still spreads over many tasks.
+    it needs while a long history still spreads over many tasks.  Own rows
+    and copies come from one pass over the numbered rows.
     """
     block_rows = max(bucket_rows, span)
     ranked = recency_rank(silver, bucket_rows=bucket_rows).select(
         "puuid", "gameCreation", "recency", "win", "kills", "deaths", "assists"
     )
-    ranked = ranked.withColumn("_block", F.floor((F.col("recency") - 1) / F.lit(block_rows)).cast("long"))
-    halo = ranked.where(
-        (F.col("_block") > 0) & ((F.col("recency") - 1) - F.col("_block") * F.lit(block_rows) < F.lit(span - 1))
-    ).withColumn("_block", F.col("_block") - 1).withColumn("_own", F.lit(False))
-    rows = ranked.withColumn("_own", F.lit(True)).unionByName(halo)
+    block = F.floor((F.col("recency") - 1) / F.lit(block_rows)).cast("long")
+    ranked = ranked.withColumn("_block", block)
+    in_halo = (F.col("_block") > 0) & ((F.col("recency") - 1) - F.col("_block") * F.lit(block_rows) < F.lit(span - 1))
+    # Shift 0 is the row itself; shift 1 is its copy into the newer block.
+    shifts = F.when(in_halo, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    rows = (
+        ranked.withColumn("_shift", F.explode(shifts))
+        .withColumn("_block", F.col("_block") - F.col("_shift"))
+        .withColumn("_own", F.col("_shift") == 0)
+    )
     frame = Window.partitionBy("puuid", "_block").orderBy("recency").rowsBetween(0, span - 1)
     measured = rows.select(
         "puuid",

@@ -5,7 +5,10 @@ player to one task; a player holding a third of the table would then be
 sorted by a single core.  :func:`recency_rank` splits each player's history
 into time buckets of bounded size, numbers rows inside each bucket in
 parallel and adds the number of rows in newer buckets.  The result equals the
-plain window.
+plain window.  The per-player statistics and the per-bucket offsets are
+small (one row per player, one per player and bucket); they are checkpointed
+to the shared checkpoint folder, so the table itself is read once for each of
+them and once for the numbering.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from matchform.config import MATCH_TIME, PLAYER_KEY, SILVER_TIEBREAK_COLUMNS
 from matchform.operators.expand import repeat_rows
+from matchform.session import checkpoint_root
 
 # Rows per bucket; sized so a bucket sorts comfortably in one task.
 DEFAULT_BUCKET_ROWS = 2_000_000
@@ -73,6 +77,7 @@ def recency_rank(
     plan is built, so the common case runs a single window stage.
     """
     running = running or {}
+    checkpoint_root(df.sparkSession)
     order = recency_order(tiebreak, time_col)
     columns = df.columns
     values = [f"_v{i}" for i in range(len(running))]
@@ -93,7 +98,7 @@ def recency_rank(
             ).cast("long")
             + F.lit(1)
         ).alias("_width"),
-    )
+    ).checkpoint()
     # A null match time sorts last; it gets the bucket after every other one.
     bucket = F.when(F.col(time_col).isNull(), F.lit(1 << 40)).otherwise(
         F.floor((F.col("_tmax") - F.col(time_col)) / F.col("_width")).cast("long")
@@ -110,7 +115,7 @@ def recency_rank(
         "_size",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         *[F.coalesce(F.sum(f"_s{v}").over(before), F.lit(0)).alias(f"_o{v}") for v in values],
-    )
+    ).checkpoint()
     tagged = bucketed.join(offsets, [key, "_bucket"])
     limit = HOT_BUCKET_FACTOR * bucket_rows
     inside = Window.partitionBy(key, "_bucket").orderBy(*order)
