@@ -39,13 +39,9 @@ def account_lookup(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     (popular players are requested often), so distinct normalised ids are
     resolved first and joined back: the profile join sees each id once.
     """
-    parsed = parse_player_ids(requests).withColumn("_name", F.lower("game_name")).withColumn("_tag", F.lower("tag_line"))
-    profiles = latest_profiles(accounts).select(
-        "puuid", F.lower("gameName").alias("_name"), F.lower("tagLine").alias("_tag")
-    ).where(F.col("_name").isNotNull() & F.col("_tag").isNotNull())
+    parsed = _normalised_ids(requests)
     valid = parsed.where("is_valid")
-    wanted = valid.select("_name", "_tag").distinct()
-    resolved = wanted.join(profiles, ["_name", "_tag"])
+    resolved = _resolve(valid, accounts)
     joined = valid.join(resolved, ["_name", "_tag"], "left").select(
         "request_id", "puuid", F.col("puuid").isNotNull().alias("resolved")
     )
@@ -58,8 +54,23 @@ def account_lookup(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def resolved_players(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Distinct players that any request resolves to."""
-    return account_lookup(requests, accounts).where("resolved").select("puuid").distinct()
+    """Distinct players that any request resolves to (one pass over the requests)."""
+    valid = _normalised_ids(requests).where("is_valid")
+    return _resolve(valid, accounts).select("puuid").distinct()
+
+
+def _normalised_ids(requests: DataFrame) -> DataFrame:
+    """Parsed requests with lower-cased name and tag, the keys ids are resolved on."""
+    return parse_player_ids(requests).withColumn("_name", F.lower("game_name")).withColumn("_tag", F.lower("tag_line"))
+
+
+def _resolve(valid: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct normalised ids of valid requests, each with every player whose profile matches it."""
+    profiles = latest_profiles(accounts).select(
+        "puuid", F.lower("gameName").alias("_name"), F.lower("tagLine").alias("_tag")
+    ).where(F.col("_name").isNotNull() & F.col("_tag").isNotNull())
+    wanted = valid.select("_name", "_tag").distinct()
+    return wanted.join(profiles, ["_name", "_tag"])
 
 
 def request_urls(requests: DataFrame, host: str = DEFAULT_API_HOST, region: str = ACCOUNT_REGION) -> DataFrame:
