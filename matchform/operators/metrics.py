@@ -42,8 +42,19 @@ def player_kpis(silver: DataFrame, recent: int = RECENT_MATCHES, key: str = PLAY
 
 
 def kpis_from_counters(totals: DataFrame, newest: DataFrame, key: str = PLAYER_KEY) -> DataFrame:
-    """KPIs from per-player totals (``t_*``) and counters of the newest matches (``r_*``)."""
-    joined = totals.join(newest, key, "left")
+    """KPIs from per-player totals (``t_*``) and counters of the newest matches (``r_*``).
+
+    The join is null-safe: a plain equi-join would infer a not-null filter on
+    the newest-match side only, and that filter, pushed down to the scan, makes
+    the two sides' plans differ, so a shared input (such as a freshly cleaned
+    table) could no longer be read and de-duplicated once for both.
+    """
+    t, r = totals.alias("_t"), newest.alias("_r")
+    joined = t.join(r, F.col(f"_t.{key}").eqNullSafe(F.col(f"_r.{key}")), "left").select(
+        F.col(f"_t.{key}").alias(key),
+        *[F.col(f"_t.`{c}`") for c in totals.columns if c != key],
+        *[F.col(f"_r.`{c}`") for c in newest.columns if c != key],
+    )
 
     def base(name: str):
         return F.col(f"t_{name}") - F.coalesce(F.col(f"r_{name}"), F.lit(0))

@@ -95,3 +95,22 @@ def test_queue_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [In(queueId, [420,440])" in scan
     assert "Or(IsNull(lane),Not(In(lane" in scan
     assert "summonerLevel" not in scan and "challenges" not in scan
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("+- == Initial Plan ==")[0]
+
+
+def test_kpis_from_raw_clean_the_raw_table_once(spark, data_root):
+    df = gold.player_kpis_from_raw(spark, os.path.join(data_root, "sf0.001"))
+    final = _final_plan(df)
+    assert final.count("FileScan parquet") == 1
+    assert "ReusedExchange" in final
+
+
+@pytest.mark.parametrize("name", ["match_history", "rolling_form"])
+def test_history_numbering_reads_the_table_once(spark, data_root, name):
+    df = REPORTS[name](spark, os.path.join(data_root, "sf0.001"))
+    assert df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
