@@ -25,13 +25,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (staging output)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def table_location(root: str, name: str) -> str:
     """Location of table ``name`` under ``root`` (one Parquet file or folder)."""
     return f"{root.rstrip('/')}/{name}.parquet"
