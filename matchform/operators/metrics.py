@@ -78,3 +78,38 @@ def kpis_from_counters(totals: DataFrame, newest: DataFrame, key: str = PLAYER_K
         vision.alias("vision"),
         F.when(has_base, vision - base_vision).alias("vision_delta"),
     )
+
+
+def player_economy(silver: DataFrame, key: str = PLAYER_KEY) -> DataFrame:
+    """Per player: games, mean damage to champions, gold and minions per match, and damage per gold.
+
+    Each mean is over the matches where that counter is known.  Damage per
+    gold pools the matches where both are known; it is null when their gold
+    sums to zero.  One partial aggregate, so a large player costs one row per
+    task before the shuffle.
+    """
+    damage, gold, minions = F.col("totalDamageDealtToChampions"), F.col("goldEarned"), F.col("totalMinionsKilled")
+    both = damage.isNotNull() & gold.isNotNull()
+    grouped = silver.groupBy(key).agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum(damage).alias("_dmg"),
+        F.count(damage).alias("_ndmg"),
+        F.sum(gold).alias("_gold"),
+        F.count(gold).alias("_ngold"),
+        F.sum(minions).alias("_cs"),
+        F.count(minions).alias("_ncs"),
+        F.sum(F.when(both, damage)).alias("_pdmg"),
+        F.sum(F.when(both, gold)).alias("_pgold"),
+    )
+
+    def ratio(num: str, den: str):
+        return F.try_divide(F.col(num).cast("double"), F.col(den).cast("double"))
+
+    return grouped.select(
+        key,
+        F.col("games").cast("long"),
+        ratio("_dmg", "_ndmg").alias("avg_damage"),
+        ratio("_gold", "_ngold").alias("avg_gold"),
+        ratio("_cs", "_ncs").alias("avg_minions"),
+        F.when(F.col("_pgold") != 0, ratio("_pdmg", "_pgold")).alias("damage_per_gold"),
+    )

@@ -112,3 +112,8 @@ def champion_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_popularity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return champions.item_popularity(inputs.ranked_matches(spark, tables_dir))
+
+
+def player_economy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: mean damage to champions, gold and minions per match, and damage per gold."""
+    return metrics.player_economy(inputs.ranked_matches(spark, tables_dir))

@@ -485,3 +485,15 @@ SELECT * FROM d WHERE status <> 'differs' OR len(differing) > 0
 
 # The streamed KPIs, once the whole raw table has arrived, equal the batch KPIs from raw rows.
 PLAYER_KPIS_STREAM_SQL = PLAYER_KPIS_FROM_BRONZE_SQL
+
+# Per player: mean damage, gold and minions per match, and pooled damage per gold.
+PLAYER_ECONOMY_SQL = """
+SELECT puuid, count(*) AS games,
+  sum(totalDamageDealtToChampions)::DOUBLE / count(totalDamageDealtToChampions)::DOUBLE AS avg_damage,
+  sum(goldEarned)::DOUBLE / count(goldEarned)::DOUBLE AS avg_gold,
+  sum(totalMinionsKilled)::DOUBLE / count(totalMinionsKilled)::DOUBLE AS avg_minions,
+  CASE WHEN sum(goldEarned) FILTER (WHERE totalDamageDealtToChampions IS NOT NULL) <> 0 THEN
+    (sum(totalDamageDealtToChampions) FILTER (WHERE goldEarned IS NOT NULL))::DOUBLE
+    / (sum(goldEarned) FILTER (WHERE totalDamageDealtToChampions IS NOT NULL))::DOUBLE END AS damage_per_gold
+FROM ranked_matches GROUP BY puuid
+"""
