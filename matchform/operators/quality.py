@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchform.config import NARROW_TYPES, SILVER_COLUMNS
 from matchform.functions.json import is_ok_response
 from matchform.functions.numeric import fits_type
-from matchform.operators.cleaning import silver_transform
+from matchform.operators.cleaning import is_ranked, silver_transform
 
 
 def bronze_duplicates(raw: DataFrame) -> DataFrame:
@@ -158,3 +158,22 @@ def ingest_coverage(id_lists: DataFrame, responses: DataFrame, raw: DataFrame) -
         F.coalesce(F.col("landed"), F.lit(0)).cast("long").alias("landed"),
         (listed - fetched_n).alias("missing_fetch"),
     )
+
+
+def queue_mix(raw: DataFrame) -> DataFrame:
+    """Per player and queue of the raw table: rows, distinct matches, and whether cleaning keeps the queue.
+
+    Shows how much of each player's raw history the ranked-queue filter
+    drops.  The distinct match count is planned as a two-level aggregate
+    keyed by (player, queue, match), so a large player spreads over tasks.
+    """
+    grouped = raw.groupBy("puuid", "queueId").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("matchId").alias("matches")
+    )
+    return grouped.select(
+        "puuid",
+        "queueId",
+        F.col("rows").cast("long"),
+        F.col("matches").cast("long"),
+        is_ranked(F.col("queueId")).alias("ranked"),
+    )

@@ -163,3 +163,8 @@ def bronze_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = land(documents.tracked_participants(docs, inputs.accounts(spark, tables_dir)), f"{out}/batch")
     append_merging_schema(spark, batch, raw_path)
     return read_table(spark, raw_path, merge_schema=True).select(*RAW_COLUMNS)
+
+
+def queue_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player and queue: raw rows, distinct matches, and whether the queue is ranked."""
+    return quality.queue_mix(inputs.raw_participants(spark, tables_dir))

@@ -497,3 +497,10 @@ SELECT puuid, count(*) AS games,
     / (sum(goldEarned) FILTER (WHERE totalDamageDealtToChampions IS NOT NULL))::DOUBLE END AS damage_per_gold
 FROM ranked_matches GROUP BY puuid
 """
+
+# Per player and queue of the raw table: rows, distinct matches, ranked or not.
+QUEUE_MIX_SQL = f"""
+SELECT puuid, queueId, count(*) AS rows, count(DISTINCT matchId) AS matches,
+  coalesce(queueId IN ({_QUEUES}), false) AS ranked
+FROM match_participants GROUP BY puuid, queueId
+"""

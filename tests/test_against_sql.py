@@ -57,6 +57,7 @@ CASES = [
     ("reconcile_silver", silver.reconcile_silver_report, sql.RECONCILE_SILVER_SQL),
     ("player_kpis_stream", kpi_stream.player_kpis_stream_job, sql.PLAYER_KPIS_STREAM_SQL),
     ("player_economy", gold.player_economy_report, sql.PLAYER_ECONOMY_SQL),
+    ("queue_mix", ingest.queue_mix_report, sql.QUEUE_MIX_SQL),
 ]
 
 # Histories numbered newest first: rows equal in every column may swap

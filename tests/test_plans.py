@@ -37,6 +37,7 @@ REPORTS = {
     "champion_trend": gold.champion_trend_report,
     "item_popularity": gold.item_popularity_report,
     "player_economy": gold.player_economy_report,
+    "queue_mix": ingest.queue_mix_report,
     "parse_player_ids": ingest.parse_player_ids_report,
     "request_urls": ingest.request_urls_report,
     "match_id_list": ingest.match_id_list_report,
