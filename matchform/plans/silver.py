@@ -34,13 +34,15 @@ def refresh_silver(
     append both read the landed rows, so the counts never see the appended
     rows and a retried append does not re-run the cleaning.  Nothing is
     written to the table when no row is pending; a second run adds nothing.
+    Appended files are sorted by player and match time within each task, so
+    Parquet row-group statistics let per-player reads skip most of a file.
     """
     silver = read_or_empty(spark, silver_path, SILVER_SCHEMA, merge_schema=True)
     batch = land(incremental.refresh_batch(raw, silver), f"{staging_path}/batch")
     audit = land(incremental.load_audit(silver, batch), f"{staging_path}/audit")
     wrote = not batch.isEmpty()
     if wrote:
-        append_merging_schema(spark, batch, silver_path)
+        append_merging_schema(spark, batch.sortWithinPartitions("puuid", "gameCreation"), silver_path)
     return RefreshResult(batch, audit, wrote)
 
 
