@@ -142,18 +142,48 @@ def recency_rank(
 
     grouping = [*columns, *values, "_bucket", "_offset", *[f"_o{v}" for v in values]]
     collapsed = tagged.where(F.col("_size") > limit).groupBy(*grouping).agg(F.count(F.lit(1)).alias("_copies"))
-    weighted = collapsed.select(
+    # Distinct rows tied at one match time may still be many.  They are
+    # range-partitioned on the full order, so each task holds a contiguous
+    # slice of a bucket (rows equal in every column were collapsed above, so
+    # no two rows tie); slices are numbered locally and offset by the copies
+    # in earlier slices.  The slices are checkpointed so that a recomputed
+    # task always sees the same slice membership.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        collapsed.repartitionByRange(tasks, F.col(key), F.col("_bucket"), *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .checkpoint()
+    )
+    weights = {v: F.coalesce(F.col(v), F.lit(0)) * F.col("_copies") for v in values}
+    slice_totals = sliced.groupBy(key, "_bucket", "_slice").agg(
+        F.sum("_copies").alias("_n"), *[F.sum(w).alias(f"_t{v}") for v, w in weights.items()]
+    )
+    earlier = Window.partitionBy(key, "_bucket").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slice_offsets = slice_totals.select(
+        key,
+        "_bucket",
+        "_slice",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_so"),
+        *[F.coalesce(F.sum(f"_t{v}").over(earlier), F.lit(0)).alias(f"_so{v}") for v in values],
+    )
+    in_slice = Window.partitionBy(key, "_bucket", "_slice").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    weighted = sliced.join(slice_offsets, [key, "_bucket", "_slice"]).select(
         "*",
-        F.sum("_copies").over(upto).alias("_through"),
-        *[F.sum(F.col(v) * F.col("_copies")).over(upto).alias(f"_l{v}") for v in values],
+        F.sum("_copies").over(in_slice).alias("_through"),
+        *[F.sum(w).over(in_slice).alias(f"_l{v}") for v, w in weights.items()],
     )
     copies = repeat_rows(weighted, "_copies", "_copy")
     hot = copies.select(
         *columns,
-        (F.col("_offset") + F.col("_through") - F.col("_copies") + F.col("_copy")).cast("int").alias("recency"),
+        (F.col("_offset") + F.col("_so") + F.col("_through") - F.col("_copies") + F.col("_copy"))
+        .cast("int")
+        .alias("recency"),
         *[
             (
                 F.col(f"_o{v}")
+                + F.col(f"_so{v}")
                 + F.coalesce(F.col(f"_l{v}"), F.lit(0))
                 - F.coalesce(F.col(v), F.lit(0)) * F.col("_copies")
                 + F.coalesce(F.col(v), F.lit(0)) * F.col("_copy")

@@ -133,6 +133,33 @@ def test_heavy_copies_take_the_collapsed_path(spark):
     assert plain.exceptAll(ranked.select(*plain.columns)).isEmpty()
 
 
+def test_distinct_rows_tied_at_one_time_are_numbered_in_slices(spark):
+    # Made-up history: one player with 200 distinct rows sharing one match time
+    # (with some repeated copies and null tie-break values), next to short histories.
+    rows = [("hot", 2000, f"C{i % 37:02d}", i % 3 == 0, i % 11) for i in range(200)]
+    rows += [("hot", 2000, "C05", True, 5)] * 25 + [("hot", 2000, None, None, None)] * 3
+    rows += [("hot", 1000 + i, "Lux", i % 2 == 0, i) for i in range(40)]
+    rows += [("cold", 500 + i, "Zed", False, i) for i in range(7)]
+    df = spark.createDataFrame(rows, "puuid string, gameCreation long, championName string, win boolean, kills int")
+    tiebreak = ["championName", "win", "kills"]
+    order = Window.partitionBy("puuid").orderBy(*recency_order(tiebreak))
+    # Running totals treat nulls as adding nothing, so an all-null prefix sums to 0.
+    plain = df.withColumn("recency", F.row_number().over(order)).withColumn(
+        "kills_so_far", F.coalesce(F.sum("kills").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    )
+    ranked = recency_rank(df, tiebreak=tiebreak, bucket_rows=4, running={"kills_so_far": F.col("kills")})
+    got = ranked.select(*plain.columns)
+    assert got.count() == df.count()
+    # Rows equal in every column may swap numbers; compare numbers and running totals per row value.
+    key = ["puuid", "gameCreation", "championName", "win", "kills"]
+    def numbered(frame):
+        return frame.groupBy(*key).agg(
+            F.sort_array(F.collect_list("recency")).alias("r"), F.sort_array(F.collect_list("kills_so_far")).alias("s")
+        )
+    assert numbered(plain).exceptAll(numbered(got)).isEmpty()
+    assert numbered(got).exceptAll(numbered(plain)).isEmpty()
+
+
 def test_repeat_rows_chunks(spark):
     from matchform.operators.expand import repeat_rows
 
