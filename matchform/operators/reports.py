@@ -43,9 +43,13 @@ CHAMPION_LABELS = {
 
 
 def champion_table_for_display(pool: DataFrame) -> DataFrame:
-    """The champion pool with the dashboard's column labels, most played first per player."""
+    """The champion pool with the dashboard's column labels, most played first per player.
+
+    ``position`` (1 = most played) is kept last, so the order survives in the
+    data wherever the rows are read from.
+    """
     return pool.orderBy("puuid", "position").select(
-        "puuid", *[F.col(c).alias(label) for c, label in CHAMPION_LABELS.items()]
+        "puuid", *[F.col(c).alias(label) for c, label in CHAMPION_LABELS.items()], "position"
     )
 
 

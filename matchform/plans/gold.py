@@ -117,3 +117,8 @@ def item_popularity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_economy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player: mean damage to champions, gold and minions per match, and damage per gold."""
     return metrics.player_economy(inputs.ranked_matches(spark, tables_dir))
+
+
+def champion_pool_display_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The champion pool as the dashboard shows it: display labels, most played first."""
+    return reports.champion_table_for_display(champions.champion_pool(inputs.ranked_matches(spark, tables_dir)))

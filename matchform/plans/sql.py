@@ -504,3 +504,10 @@ SELECT puuid, queueId, count(*) AS rows, count(DISTINCT matchId) AS matches,
   coalesce(queueId IN ({_QUEUES}), false) AS ranked
 FROM match_participants GROUP BY puuid, queueId
 """
+
+# The champion pool under its display labels.
+CHAMPION_POOL_DISPLAY_SQL = f"""
+SELECT puuid, games AS "Partidas Jugadas", championName AS "Campeón", win_rate AS "Winrate (%)", kda AS "KDA",
+  position
+FROM ({CHAMPION_POOL_SQL})
+"""

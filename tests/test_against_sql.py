@@ -58,6 +58,7 @@ CASES = [
     ("player_kpis_stream", kpi_stream.player_kpis_stream_job, sql.PLAYER_KPIS_STREAM_SQL),
     ("player_economy", gold.player_economy_report, sql.PLAYER_ECONOMY_SQL),
     ("queue_mix", ingest.queue_mix_report, sql.QUEUE_MIX_SQL),
+    ("champion_pool_display", gold.champion_pool_display_report, sql.CHAMPION_POOL_DISPLAY_SQL),
 ]
 
 # Histories numbered newest first: rows equal in every column may swap

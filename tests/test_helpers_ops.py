@@ -27,7 +27,7 @@ def test_flatten_keeps_lists_whole(spark):
 def test_display_labels(spark):
     pool = champions.champion_pool(silver_transform(golden_raw(spark)))
     shown = reports.champion_table_for_display(pool)
-    assert shown.columns == ["puuid", "Partidas Jugadas", "Campeón", "Winrate (%)", "KDA"]
+    assert shown.columns == ["puuid", "Partidas Jugadas", "Campeón", "Winrate (%)", "KDA", "position"]
     first = shown.where("puuid = 'A'").first()
     assert first["Campeón"] == "Ahri" and first["Partidas Jugadas"] == 3
 

@@ -38,6 +38,7 @@ REPORTS = {
     "item_popularity": gold.item_popularity_report,
     "player_economy": gold.player_economy_report,
     "queue_mix": ingest.queue_mix_report,
+    "champion_pool_display": gold.champion_pool_display_report,
     "parse_player_ids": ingest.parse_player_ids_report,
     "request_urls": ingest.request_urls_report,
     "match_id_list": ingest.match_id_list_report,
