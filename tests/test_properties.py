@@ -152,3 +152,43 @@ def test_champion_games_within_player_games(spark, rows):
         pool[r.puuid] = pool.get(r.puuid, 0) + r.games
     for p, n in pool.items():
         assert n == named[p] <= games[p]
+
+
+# Small made-up histories with heavy ties: few match times, repeated rows and nulls.
+history_row = st.tuples(
+    st.sampled_from(["A", "B"]),
+    st.one_of(st.none(), st.integers(0, 3)),
+    st.sampled_from(["Ahri", "Lux", None]),
+    st.one_of(st.none(), st.integers(0, 3)),
+)
+
+
+def _sort_key(row):
+    """Newest first (a null time last), then the other columns ascending with nulls first."""
+    player, time, champion, kills = row
+    return (
+        player,
+        time is None, -(time or 0),
+        champion is not None, champion or "",
+        kills is not None, kills or 0,
+    )
+
+
+@fast
+@given(st.lists(history_row, min_size=1, max_size=60), st.integers(1, 4))
+def test_bucketed_numbering_matches_a_sort(spark, rows, bucket_rows):
+    from matchform.operators.ordering import recency_rank
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(rows, "puuid string, gameCreation long, championName string, kills int")
+    ranked = recency_rank(
+        df, tiebreak=["championName", "kills"], bucket_rows=bucket_rows, running={"kills_so_far": F.col("kills")}
+    )
+    got = sorted((r.puuid, r.recency, r.gameCreation, r.championName, r.kills, r.kills_so_far) for r in ranked.collect())
+    want, seen, totals = [], {}, {}
+    for row in sorted(rows, key=_sort_key):
+        player, time, champion, kills = row
+        seen[player] = seen.get(player, 0) + 1
+        totals[player] = totals.get(player, 0) + (kills or 0)
+        want.append((player, seen[player], time, champion, kills, totals[player]))
+    assert got == sorted(want)
