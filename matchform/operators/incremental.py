@@ -22,6 +22,11 @@ def marks(silver: DataFrame) -> DataFrame:
     return silver.groupBy("puuid").agg(F.max("gameCreation").alias("mark"))
 
 
+def stored_summary(silver: DataFrame) -> DataFrame:
+    """Per player: the mark and the number of stored rows, in one pass over the cleaned table."""
+    return silver.groupBy("puuid").agg(F.max("gameCreation").alias("mark"), F.count(F.lit(1)).alias("rows"))
+
+
 def high_water_mark(silver: DataFrame) -> DataFrame:
     """Per player: latest stored match start as epoch ms and as UTC wall time, and row count."""
     grouped = silver.groupBy("puuid").agg(
@@ -37,7 +42,12 @@ def high_water_mark(silver: DataFrame) -> DataFrame:
 
 def pending_rows(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Raw rows the next load would pick up, exactly as stored (no filter, no de-duplication)."""
-    joined = raw.join(marks(silver), "puuid", "left")
+    return rows_after_marks(raw, marks(silver))
+
+
+def rows_after_marks(raw: DataFrame, player_marks: DataFrame) -> DataFrame:
+    """Raw rows strictly newer than their player's ``mark``, or of players without one."""
+    joined = raw.join(player_marks.select("puuid", "mark"), "puuid", "left")
     return joined.where(F.col("mark").isNull() | (F.col("gameCreation") > F.col("mark"))).select(*raw.columns)
 
 
@@ -77,7 +87,12 @@ def pending_status(raw: DataFrame, silver: DataFrame) -> DataFrame:
 
 def load_audit(silver_before: DataFrame, batch: DataFrame) -> DataFrame:
     """Per player with any rows: rows before the load, rows the load adds, rows after."""
-    before = silver_before.groupBy("puuid").agg(F.count(F.lit(1)).alias("rows_before"))
+    return audit_from_counts(silver_before.groupBy("puuid").agg(F.count(F.lit(1)).alias("rows")), batch)
+
+
+def audit_from_counts(stored_rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The load audit from per-player stored row counts (``rows``) and the appended batch."""
+    before = stored_rows.select("puuid", F.col("rows").alias("rows_before"))
     added = batch.groupBy("puuid").agg(F.count(F.lit(1)).alias("rows_added"))
     joined = before.join(added, "puuid", "full")
     rb = F.coalesce(F.col("rows_before"), F.lit(0)).cast("long")

@@ -38,8 +38,11 @@ def refresh_silver(
     Parquet row-group statistics let per-player reads skip most of a file.
     """
     silver = read_or_empty(spark, silver_path, SILVER_SCHEMA, merge_schema=True)
-    batch = land(incremental.refresh_batch(raw, silver), f"{staging_path}/batch")
-    audit = land(incremental.load_audit(silver, batch), f"{staging_path}/audit")
+    # Marks and row counts come from one pass over the cleaned table, landed
+    # as a small per-player table that both the batch and the audit read.
+    stored = land(incremental.stored_summary(silver), f"{staging_path}/stored")
+    batch = land(cleaning.silver_transform(incremental.rows_after_marks(raw, stored)), f"{staging_path}/batch")
+    audit = land(incremental.audit_from_counts(stored, batch), f"{staging_path}/audit")
     wrote = not batch.isEmpty()
     if wrote:
         append_merging_schema(spark, batch.sortWithinPartitions("puuid", "gameCreation"), silver_path)
