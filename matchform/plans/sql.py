@@ -286,7 +286,7 @@ WRITE_PARTITIONED_SQL = f"""
 SELECT strftime(fecha_local, '%Y-%m') AS month, count(*) AS rows FROM ({SILVER_TRANSFORM_SQL}) GROUP BY 1
 """
 
-# Outcome of writing the cleaned batch to a copy of the cleaned table under each save mode.
+# Outcome of writing the cleaned batch to the stored cleaned table under each save mode (each from the same start).
 WRITE_MODES_SQL = f"""
 WITH b AS (SELECT count(*) AS n FROM ({SILVER_TRANSFORM_SQL})), t AS (SELECT count(*) AS n FROM ranked_matches)
 SELECT 'overwrite' AS mode, false AS raised, b.n AS rows_after FROM b
