@@ -132,3 +132,33 @@ def test_save_modes_over_a_base(spark, folder):
         outcomes[mode] = (raised, read_table(spark, working).count())
     assert outcomes == {"overwrite": (False, 1), "append": (False, 3), "error": (True, 2), "ignore": (False, 2)}
     assert read(spark, base) == [(1, "x"), (2, "y")]
+
+
+def _listing(root):
+    out = []
+    for folder, _, files in os.walk(root):
+        for name in files:
+            path = os.path.join(folder, name)
+            stat = os.stat(path)
+            out.append((os.path.relpath(path, root), stat.st_size, stat.st_mtime_ns))
+    return sorted(out)
+
+
+def test_writing_jobs_leave_their_input_folder_untouched(spark, data_root, folder):
+    import shutil
+
+    from matchform.plans import ingest, pipeline, silver, storage
+
+    tables = os.path.join(folder, "tables")
+    shutil.copytree(os.path.join(data_root, "sf0.001"), tables)
+    before = _listing(tables)
+    for job in (
+        silver.silver_refresh_job,
+        silver.silver_dedup_job,
+        ingest.bronze_append_job,
+        storage.merge_upsert_job,
+        storage.write_modes_job,
+        pipeline.end_to_end_refresh_job,
+    ):
+        job(spark, tables).count()
+    assert _listing(tables) == before
