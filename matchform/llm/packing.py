@@ -16,8 +16,10 @@ documents.  Ranking and laying out run as distributed windows over narrow rows.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -42,33 +44,47 @@ class WordEncoder:
     """Token ids of texts, word by word: the tokenizer drops white space, so words are independent of each other."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        # The same vocabulary without normalization and splitting, for words that need neither.
+        self.bare = Tokenizer.from_file(tokenizer_file)
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, encoded))
+        """Put ``words`` into the table.
+
+        Most of them differ from a known one only in the case of ASCII letters,
+        which the tokenizer drops, or in the punctuation behind the last letter
+        or digit, which is tokenized on its own.
+        """
+        parts = []
+        for word in words:
+            stem = word.rstrip(TRAILING)
+            if stem[-1:].isalnum() and word[0] != "<":
+                parts.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
+            else:
+                parts.append((word, word, ""))
+        stems = self.stems
+        new = {stem for _, stem, _ in parts if stem not in stems} | {end for _, _, end in parts if end not in stems}
+        plain = {w for w in new if w.isalpha() and w == w.lower() and is_normalized("NFC", w)}
+        for tokenizer, some in ((self.bare, list(plain)), (self.tokenizer, list(new - plain))):
+            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            stems.update((stem, array("I", e.ids).tobytes()) for stem, e in zip(some, encoded))
+        self.words.update((word, stems[stem] + stems[end]) for word, stem, end in parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
+        for known in (self.words, self.stems):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = {word for words in split for word in words if word not in self.known}
-        # Closing punctuation is a token run of its own behind a letter or digit, and the case of ASCII is dropped.
-        parts = {}
-        for word in new:
-            stem = word.rstrip(TRAILING)
-            if word.isascii():
-                stem = stem.lower()
-            if stem and stem[-1].isalnum() and not word.startswith("<|"):
-                parts[word] = stem, word[len(stem) :]
-        missing = {part for pair in parts.values() for part in pair} | (new - parts.keys())
-        self._learn(missing - self.known.keys())
-        self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in parts.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.words[""] = b""
+        self._learn(set().union(*split).difference(self.words))
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -91,8 +107,8 @@ def token_pieces(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer_file)
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                part = batch.iloc[first : first + 256]
+            for first in range(0, len(batch), 1024):
+                part = batch.iloc[first : first + 1024]
                 rows = []
                 for key, ids in zip(part["_id"], encoder.encode([text or "" for text in part["_text"]])):
                     ids += end
