@@ -48,27 +48,37 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return hashes
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every stretch of ``LENGTH`` values."""
+    width = 1
+    while 2 * width <= LENGTH:
+        values, width = pick(values[:-width], values[width:]), 2 * width
+    return pick(values[: len(values) - (LENGTH - width)], values[LENGTH - width :]) if width < LENGTH else values
+
+
 def compact_windows(values: np.ndarray) -> list[tuple[int, int, int]]:
-    """(first, smallest, last) index of every window of at least ``LENGTH`` values.
+    """(first, smallest, last) index of every window of at least ``LENGTH`` values; equal smallest values share one.
 
-    Among equal values the middle one counts as the smallest, which keeps the
-    number of windows low in texts that repeat themselves.
+    A value has such a window exactly if it is the smallest of some stretch of
+    ``LENGTH``, and so do the smaller values that end its window.  Only these
+    few values are put into the Cartesian tree, from left to right.
     """
-    windows, open_ = [], [(0, len(values))]
-    repeats = len(values) >= LENGTH and len(np.unique(values)) < len(values)
-    while open_:
-        low, high = open_.pop()
-        if high - low < LENGTH:
-            continue
-        part = values[low:high]
-        at = int(part.argmin())
-        if repeats:
-            ties = np.flatnonzero(part == part[at])
-            at = int(ties[len(ties) // 2])
-        at += low
-        windows.append((low, at, high - 1))
-        open_ += [(low, at), (at + 1, high)]
-    return windows
+    if len(values) < LENGTH:
+        return []
+    edge = np.zeros(LENGTH - 1, values.dtype)
+    most = _sliding(np.maximum, np.concatenate([edge, _sliding(np.minimum, values), edge]))
+    chosen = np.flatnonzero(values == most)
+    windows: list[tuple[int, int, int]] = []
+    path: list[list[int]] = []  # value, first index of its window, its first and its latest place
+    for at, value in zip(chosen.tolist(), values[chosen].tolist()):
+        while path and path[-1][0] > value:
+            _, first, smallest, _ = path.pop()
+            windows.append((first, smallest, at - 1))
+        if path and path[-1][0] == value:
+            path[-1][3] = at
+        else:
+            path.append([value, path[-1][3] + 1 if path else 0, at, at])
+    return windows + [(first, smallest, len(values) - 1) for _, first, smallest, _ in path]
 
 
 def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
