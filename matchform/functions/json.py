@@ -11,17 +11,20 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parses_as_object(body: Column) -> Column:
-    """True when the text is one well-formed JSON object (not an array or a bare value)."""
-    return (
-        body.isNotNull()
-        & F.try_parse_json(body).isNotNull()
-        & body.rlike(_OBJECT_START)
-    )
+    """True when the text is exactly one well-formed JSON object, keys repeated or not.
+
+    JSON functions stop behind the first value, so text after the object would
+    pass unseen.  Inside an array and inside another object such text shows:
+    only white space leaves one element in the first and one key in the second.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))) == 1
+    return F.coalesce(body.rlike(_OBJECT_START) & in_array & in_object, F.lit(False))
 
 
 def is_ok_response(status: Column, body: Column) -> Column:
     """An HTTP 200 answer whose body is one JSON object."""
-    return F.coalesce((status == 200) & parses_as_object(body), F.lit(False))
+    return status.eqNullSafe(200) & parses_as_object(body)
 
 
 def flatten_columns(schema: T.StructType, prefix: str = "") -> list[Column]:

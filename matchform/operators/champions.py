@@ -5,11 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchform.config import ITEM_COLUMNS
+from matchform.config import ITEM_COLUMNS, RANKED_QUEUES
 from matchform.functions.numeric import pooled_kda, round_half_even
 from matchform.functions.time import month_text
 
 
+def champion_matchups(participants: DataFrame, players: DataFrame) -> DataFrame:
+    """Per tracked player, own champion and champion met in the same position: games and win rate.
+
+    ``participants`` are all participants of the fetched matches, ``players``
+    the tracked ones (``puuid``).  Only ranked matches count.  The tracked side
+    is reduced to a few columns before it meets its opponents by match and
+    position, where at most a handful of rows share a key.
+    """
+    seats = participants.where(F.col("queueId").isin(*RANKED_QUEUES) & (F.col("teamPosition") != "")).select(
+        "matchId", "teamPosition", "teamId", "puuid", "championName", "win"
+    )
+    tracked = players.select("puuid").where(F.col("puuid").isNotNull()).distinct()
+    opponents = seats.select(
+        "matchId", "teamPosition", F.col("teamId").alias("_team"), F.col("championName").alias("opponentChampion")
+    )
+    met = (
+        seats.join(tracked, "puuid", "left_semi")
+        .join(opponents, ["matchId", "teamPosition"])
+        .where(F.col("teamId") != F.col("_team"))
+        .where(F.col("championName").isNotNull() & F.col("opponentChampion").isNotNull())
+    )
+    won = F.sum(F.when(F.col("win"), 1).otherwise(0))
+    return met.groupBy("puuid", "championName", "opponentChampion").agg(
+        F.count(F.lit(1)).alias("games"), (won / F.count(F.lit(1)) * 100).alias("win_rate")
+    )
+
+
 def champion_pool(silver: DataFrame) -> DataFrame:
     """Per player and champion: games, win rate, kills per death and rank by games.
 

@@ -23,16 +23,17 @@ def player_kpis_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requested_player_kpis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPIs of every player that any typed id resolves to."""
     wanted = players.resolved_players(inputs.player_requests(spark, tables_dir), inputs.accounts(spark, tables_dir))
-    silver = inputs.ranked_matches(spark, tables_dir).join(wanted, "puuid", "left_semi")
-    return metrics.player_kpis(silver)
+    # Aggregating first sends a few rows per player through the join instead of whole histories.
+    return metrics.player_kpis(inputs.ranked_matches(spark, tables_dir)).join(wanted, "puuid", "left_semi")
 
 
 def player_report(spark: SparkSession, tables_dir: str, riot_id: str | None) -> DataFrame:
     """KPIs of the player(s) one typed id 'name#tag' resolves to."""
     request = spark.createDataFrame([(0, riot_id)], "request_id long, riot_id string")
     wanted = players.resolved_players(request, inputs.accounts(spark, tables_dir))
-    silver = inputs.ranked_matches(spark, tables_dir).join(wanted, "puuid", "left_semi")
-    return metrics.player_kpis(silver)
+    # One id has one player, or a few that took the name in turn: as constants they reach the scan.
+    found = [row["puuid"] for row in wanted.select("puuid").collect()]
+    return metrics.player_kpis(inputs.ranked_matches(spark, tables_dir).where(F.col("puuid").isin(found)))
 
 
 def most_requested_id(spark: SparkSession, tables_dir: str) -> str | None:

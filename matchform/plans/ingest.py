@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.config import ACCOUNT_REGION, DEFAULT_API_HOST, RAW_COLUMNS
-from matchform.operators import documents, players, quality
+from matchform.operators import champions, documents, players, quality
 from matchform.plans import inputs
 from matchform.plans.common import land, working_table
 from matchform.session import work_dir
@@ -125,6 +125,12 @@ def unnest_participants_report(spark: SparkSession, tables_dir: str) -> DataFram
     return documents.unnest_participants(documents.first_ok_responses(inputs.responses(spark, tables_dir)))
 
 
+def champion_matchups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every tracked player's champions do against each champion met in the same position."""
+    participants = unnest_participants_report(spark, tables_dir)
+    return champions.champion_matchups(participants, inputs.accounts(spark, tables_dir))
+
+
 def tracked_participants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents.first_ok_responses(inputs.responses(spark, tables_dir))
     return documents.tracked_participants(docs, inputs.accounts(spark, tables_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,9 @@ from matchform.operators import cleaning, incremental, metrics, quality
 from matchform.plans import inputs
 from matchform.plans.common import land, working_table
 from matchform.session import work_dir
+from matchform.sources.paths import matching_paths, read_text, rename, write_text
 from matchform.sinks.writes import append_merging_schema, replace_table
-from matchform.sources.tables import StoredTable, read_or_empty, read_table
+from matchform.sources.tables import StoredTable, as_table, read_or_empty, read_table
 
 
 @dataclass
@@ -25,6 +27,23 @@ class RefreshResult:
     wrote: bool  # False when nothing was pending
 
 
+def finish_loads(spark: SparkSession, silver_path: str | StoredTable) -> None:
+    """Complete appends that stopped half-way.
+
+    Every load leaves a note beside the table that names its landed batch and
+    is renamed once the append is through.  A note that still says "started"
+    means that some of the batch's files may be missing, while the others
+    already move the players' marks; the missing rows are appended here.
+    """
+    path = as_table(silver_path).path.rstrip("/")
+    for note in matching_paths(spark, f"{path}.__loads/*.started"):
+        batch = spark.read.parquet(read_text(spark, note))
+        stored = read_or_empty(spark, silver_path, batch.schema, merge_schema=True)
+        missing = batch.subtract(stored.select(batch.columns))
+        append_merging_schema(spark, missing, silver_path)
+        rename(spark, note, note.removesuffix("started") + "done")
+
+
 def refresh_silver(
     spark: SparkSession, raw: DataFrame, silver_path: str | StoredTable, staging_path: str
 ) -> RefreshResult:
@@ -36,16 +55,24 @@ def refresh_silver(
     written to the table when no row is pending; a second run adds nothing.
     Appended files are sorted by player and match time within each task, so
     Parquet row-group statistics let per-player reads skip most of a file.
+    A load that stopped while appending is completed by the next one, so
+    ``staging_path`` must be a new folder for each load and stay until then.
     """
+    finish_loads(spark, silver_path)
     silver = read_or_empty(spark, silver_path, SILVER_SCHEMA, merge_schema=True)
     # Marks and row counts come from one pass over the cleaned table, landed
     # as a small per-player table that both the batch and the audit read.
     stored = land(incremental.stored_summary(silver), f"{staging_path}/stored")
-    batch = land(cleaning.silver_transform(incremental.rows_after_marks(raw, stored)), f"{staging_path}/batch")
+    # Dealt by match as well as player, so that equal rows meet but one player's rows spread over many tasks.
+    pending = incremental.rows_after_marks(raw, stored).repartition("puuid", "gameCreation", "championName")
+    batch = land(cleaning.silver_transform(pending), f"{staging_path}/batch")
     audit = land(incremental.audit_from_counts(stored, batch), f"{staging_path}/audit")
     wrote = not batch.isEmpty()
     if wrote:
+        note = f"{as_table(silver_path).path.rstrip('/')}.__loads/{uuid.uuid4().hex}"
+        write_text(spark, f"{note}.started", f"{staging_path}/batch")
         append_merging_schema(spark, batch.sortWithinPartitions("puuid", "gameCreation"), silver_path)
+        rename(spark, f"{note}.started", f"{note}.done")
     return RefreshResult(batch, audit, wrote)
 
 
@@ -68,7 +95,7 @@ def silver_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the cleaned table by its distinct rows, atomically, as a new version in a work folder."""
     target = working_table(tables_dir, "ranked_matches", work_dir(spark, "silver_dedup"))
-    replace_table(spark, read_table(spark, target).distinct(), target)
+    replace_table(spark, read_table(spark, target, merge_schema=True).distinct(), target)
     return read_table(spark, target.rewritten())
 
 
@@ -118,8 +145,8 @@ def narrow_type_overflow_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def changed_player_kpis(updated_silver: DataFrame, appended: DataFrame) -> DataFrame:
     """KPIs over the full updated history of only the players the load touched."""
-    changed = appended.select("puuid").distinct()
-    return metrics.player_kpis(updated_silver.join(changed, "puuid", "left_semi"))
+    # Aggregating first sends a few rows per player through the join instead of whole histories.
+    return metrics.player_kpis(updated_silver).join(appended.select("puuid").distinct(), "puuid", "left_semi")
 
 
 def changed_player_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:

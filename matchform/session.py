@@ -63,15 +63,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running context, then from ``spark.checkpoint.dir``.  When
-    neither is set (a bare local session), a folder under the session's
-    warehouse directory is registered as the checkpoint folder, so that jobs
-    always write to storage every executor can reach.
+    neither is set, a local session registers a folder under its warehouse
+    directory; a cluster has no folder that is sure to be shared, so there it
+    is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_matchform_checkpoints"

@@ -12,8 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions.time import month_text
 from matchform.sources.paths import path_exists, rename
-from matchform.sources.tables import StoredTable, as_table, read_table
+from matchform.sources.tables import StoredTable, as_table, partition_columns, read_table
+
+# Partition columns that follow from another column of a row: name -> (that column, expression).
+DERIVED_PARTITIONS = {"month": ("fecha_local", month_text)}
 
 SAVE_MODES = ("overwrite", "append", "error", "ignore")
 
@@ -44,6 +48,9 @@ def write_table(
             raise TableExists(f"table at {table.path} already exists")
         if mode == "ignore":
             return table
+    if mode == "append" and not partition_by and table.exists(df.sparkSession):
+        append_rows(df.sparkSession, df, table, fmt)
+        return table
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,6 +73,24 @@ def conform_to(df: DataFrame, target_schema) -> DataFrame:
     )
 
 
+def laid_out(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with the partition columns of a table, derived from the rows where there is a rule."""
+    for name in columns:
+        source, derive = DERIVED_PARTITIONS.get(name, (None, None))
+        if source in df.columns:
+            df = df.withColumn(name, derive(F.col(source)))
+        elif name not in df.columns:
+            raise ValueError(f"the table is partitioned by {name!r}, which the rows to write lack")
+    return df
+
+
+def append_rows(spark: SparkSession, df: DataFrame, table: StoredTable, fmt: str = "parquet") -> None:
+    """Add files to the table's own folder in the table's partition layout, without which they could not be read."""
+    columns = partition_columns(spark, table)
+    writer = laid_out(df, columns).write.format(fmt).mode("append")
+    (writer.partitionBy(*columns) if columns else writer).save(table.path)
+
+
 def append_merging_schema(spark: SparkSession, df: DataFrame, path: str | StoredTable, fmt: str = "parquet") -> None:
     """Append a batch; new columns join the table and older rows read them as null.
 
@@ -76,7 +101,7 @@ def append_merging_schema(spark: SparkSession, df: DataFrame, path: str | Stored
     if table.exists(spark):
         existing = read_table(spark, table, fmt, merge_schema=True).schema
         df = conform_to(df, existing)
-    df.write.format(fmt).mode("append").option("mergeSchema", "true").save(table.path)
+    append_rows(spark, df, table, fmt)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str | StoredTable, fmt: str = "parquet") -> str | None:
@@ -85,13 +110,15 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str | StoredTable, f
     ``df`` may read the table it replaces: it is written completely to a
     sibling folder first, then the old folder is renamed aside and the new one
     renamed into place.  The previous version is kept at the returned path so
-    its owner can decide when to drop it.  A table's base folders are never
+    its owner can decide when to drop it.  The partition layout stays.  A table's base folders are never
     touched; after the replacement the table is its own folder alone.
     """
+    columns = partition_columns(spark, path)
     path = as_table(path).path
     token = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}.__staging-{token}"
-    df.write.format(fmt).mode("error").save(staging)
+    writer = laid_out(df, columns).write.format(fmt).mode("error")
+    (writer.partitionBy(*columns) if columns else writer).save(staging)
     previous = None
     if path_exists(spark, path):
         previous = f"{path.rstrip('/')}.__previous-{token}"

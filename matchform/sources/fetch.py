@@ -14,9 +14,13 @@ from __future__ import annotations
 
 import sys
 import time
+from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
+from http.client import HTTPException
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from urllib.parse import urlencode
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -25,13 +29,35 @@ from pyspark.sql import functions as F
 
 RESPONSE_SCHEMA = "request_key string, url string, attempt int, status int, body string, error string, fetched_at timestamp"
 
-# HTTP answers worth retrying: rate limiting and server-side failures.
-RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+# The longest wait between two attempts, whatever the server asks for.
+MAX_WAIT_SECONDS = 120.0
+# Answers handed on together; a task holds no more bodies than these.
+GROUP_ROWS = 50
 
-# A transport returns (status, body, retry_after_seconds) or raises OSError.
+# A transport returns (status, body, retry_after_seconds) or raises one of FAILURES.
+FAILURES = (OSError, HTTPException, ValueError)
 Transport = Callable[[str, dict, float], tuple]
 
 
+def retryable(status: int | None) -> bool:
+    """Whether another attempt can help: no answer, rate limiting or a failure of the server."""
+    return status is None or status == 429 or 500 <= status <= 599
+
+
+def seconds_to_wait(retry_after: str | None) -> float | None:
+    """A ``Retry-After`` header, which holds seconds or a date; None if it is absent or neither."""
+    try:
+        return max(0.0, float(retry_after))
+    except (TypeError, ValueError):
+        pass
+    try:
+        moment = parsedate_to_datetime(retry_after)
+    except (TypeError, ValueError):
+        return None
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    return max(0.0, (moment - datetime.now(timezone.utc)).total_seconds())
+
+
 def urllib_transport(url: str, headers: dict, timeout: float) -> tuple:
     """GET ``url`` with the standard library; HTTP errors are returned, not raised."""
     request = urllib.request.Request(url, headers=headers)
@@ -41,7 +67,7 @@ def urllib_transport(url: str, headers: dict, timeout: float) -> tuple:
     except urllib.error.HTTPError as failure:
         retry_after = failure.headers.get("Retry-After") if failure.headers else None
         body = failure.read().decode("utf-8", "replace") if failure.fp else None
-        return failure.code, body, float(retry_after) if retry_after else None
+        return failure.code, body, seconds_to_wait(retry_after)
 
 
 def _fetch_one(url: str, transport: Transport, headers: dict, timeout: float, max_attempts: int, backoff: float):
@@ -51,12 +77,11 @@ def _fetch_one(url: str, transport: Transport, headers: dict, timeout: float, ma
         try:
             status, body, retry_after = transport(url, headers, timeout)
             error = None
-        except OSError as failure:  # connection refused, DNS failure, timeout
+        except FAILURES as failure:  # no connection, a timeout, an answer that breaks off or makes no sense
             status, body, retry_after, error = None, None, None, f"{type(failure).__name__}: {failure}"
-        retry = status is None or status in RETRY_STATUSES
-        if not retry or attempt >= max_attempts:
+        if not retryable(status) or attempt >= max_attempts:
             return attempt, status, body, error
-        time.sleep(retry_after if retry_after is not None else backoff * (2 ** (attempt - 1)))
+        time.sleep(min(MAX_WAIT_SECONDS, retry_after if retry_after is not None else backoff * (2 ** (attempt - 1))))
 
 
 def fetch_partition(
@@ -75,7 +100,8 @@ def fetch_partition(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = 0.0
-        for batch in batches:
+        groups = (batch.iloc[at : at + GROUP_ROWS] for batch in batches for at in range(0, len(batch), GROUP_ROWS))
+        for batch in groups:
             out = []
             for key, url in zip(batch["request_key"], batch["url"]):
                 wait = min_interval - (time.monotonic() - last)
@@ -116,9 +142,12 @@ def api_headers(token: str | None) -> dict:
     return {"X-Riot-Token": token} if token else {}
 
 
-def match_ids_url(host: str, region: str, puuid_col: str = "puuid"):
-    """URL of a player's match id list."""
-    return F.concat(F.lit(f"https://{region}.{host}/lol/match/v5/matches/by-puuid/"), F.col(puuid_col), F.lit("/ids"))
+def match_ids_url(host: str, region: str, puuid_col: str = "puuid", **parameters: int):
+    """URL of a player's match id list; ``start``, ``count``, ``queue`` and the like select older or other matches."""
+    query = f"?{urlencode(parameters)}" if parameters else ""
+    return F.concat(
+        F.lit(f"https://{region}.{host}/lol/match/v5/matches/by-puuid/"), F.col(puuid_col), F.lit(f"/ids{query}")
+    )
 
 
 def match_url(host: str, region: str, match_col: str = "match_id"):
@@ -134,7 +163,10 @@ def fetch_match_documents(
     return fetch_responses(requests, headers=api_headers(token), **options)
 
 
-def fetch_match_id_lists(players: DataFrame, host: str, region: str, token: str | None = None, **options) -> DataFrame:
-    """Fetch the latest match id list of every player (column ``puuid``) once."""
-    requests = players.select(F.col("puuid").alias("request_key"), match_ids_url(host, region).alias("url"))
+def fetch_match_id_lists(
+    players: DataFrame, host: str, region: str, token: str | None = None, parameters: dict | None = None, **options
+) -> DataFrame:
+    """Fetch a match id list of every player (column ``puuid``) once: the latest, or as ``parameters`` say."""
+    url = match_ids_url(host, region, **(parameters or {}))
+    requests = players.select(F.col("puuid").alias("request_key"), url.alias("url"))
     return fetch_responses(requests, headers=api_headers(token), **options)

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from matchform.sources.paths import path_exists, table_location
+from matchform.sources.paths import folder_names, matching_paths, path_exists, rename, table_location
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,7 @@ class StoredTable:
 
     def folders(self, spark: SparkSession) -> list[str]:
         """The existing folders (or files) holding the table's rows."""
+        finish_replacement(spark, self.path)
         return [p for p in (*self.base, self.path) if path_exists(spark, p)]
 
     def exists(self, spark: SparkSession) -> bool:
@@ -39,6 +40,36 @@ class StoredTable:
         return StoredTable(self.path)
 
 
+def finish_replacement(spark: SparkSession, path: str) -> bool:
+    """Put a table's new version in place if its replacement stopped between the two renames.
+
+    Then the old version has been renamed aside and the complete new one not
+    yet into place, and the table would seem to be missing.
+    """
+    path = path.rstrip("/")
+    if path_exists(spark, path):
+        return False
+    for previous in matching_paths(spark, f"{path}.__previous-*"):
+        staging = f"{path}.__staging-{previous.rpartition('-')[2]}"
+        if path_exists(spark, staging):
+            rename(spark, staging, path)
+            return True
+    return False
+
+
+def partition_columns(spark: SparkSession, table: str | StoredTable) -> list[str]:
+    """The columns by whose values the table's files are laid out in folders, outermost first."""
+    folders = as_table(table).folders(spark)
+    columns: list[str] = []
+    at = folders[0] if folders else None
+    while at:
+        inner = next((name for name in folder_names(spark, at) if "=" in name), None)
+        if inner:
+            columns.append(inner.partition("=")[0])
+        at = inner and f"{at}/{inner}"
+    return columns
+
+
 def as_table(table: str | StoredTable) -> StoredTable:
     """A path, or a table as it is."""
     return table if isinstance(table, StoredTable) else StoredTable(table)
@@ -81,6 +112,8 @@ def read_or_empty(
         return df
     except AnalysisException as error:
         if _is_missing_path(error):
+            if finish_replacement(spark, as_table(path).path):
+                return read_table(spark, path, fmt, merge_schema)
             return spark.createDataFrame([], schema)
         raise
 
