@@ -40,17 +40,44 @@ CACHED_WORDS = 400_000
 TRAILING = "!#$%&*+,-./:;<=>?@\\^_`|~"
 
 
+class LetterEncoder:
+    """Token ids of words that are lower-case letters only, for all words of a list in one call.
+
+    Such words need neither normalization nor splitting, only the merges of
+    the byte-pair vocabulary, which tiktoken runs several times faster.  There
+    the end of a word, which is part of its last token, is a zero byte.
+    """
+
+    def __init__(self, vocabulary: dict[str, int]):
+        import tiktoken
+
+        # Tokens are written in printable characters: bytes that have none take the characters from 256 on, in order.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [byte for byte in range(256) if byte not in printable]
+        byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+        ranks, self.closing = {}, np.zeros(len(vocabulary), bool)
+        for token, number in vocabulary.items():
+            if not token.startswith("<|"):
+                self.closing[number] = token.endswith("</w>")
+                letters = bytes(byte_of[character] for character in token.removesuffix("</w>"))
+                ranks[letters + b"\0" * bool(self.closing[number])] = number
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.merges.encode_ordinary("\0".join([*words, ""])), "<u4")
+        ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class WordEncoder:
     """Token ids of texts, word by word: the tokenizer drops white space, so words are independent of each other."""
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # The same vocabulary without normalization and splitting, for words that need neither.
-        self.bare = Tokenizer.from_file(tokenizer_file)
-        self.bare.normalizer = normalizers.Sequence([])
-        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = LetterEncoder(self.tokenizer.get_vocab())
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
@@ -70,10 +97,11 @@ class WordEncoder:
                 parts.append((word, word, ""))
         stems = self.stems
         new = {stem for _, stem, _ in parts if stem not in stems} | {end for _, _, end in parts if end not in stems}
-        plain = {w for w in new if w.isalpha() and w == w.lower() and is_normalized("NFC", w)}
-        for tokenizer, some in ((self.bare, list(plain)), (self.tokenizer, list(new - plain))):
-            encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            stems.update((stem, array("I", e.ids).tobytes()) for stem, e in zip(some, encoded))
+        plain = [w for w in new if w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w))]
+        stems.update(zip(plain, self.letters.encode(plain)))
+        others = list(new.difference(plain))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        stems.update((stem, array("I", e.ids).tobytes()) for stem, e in zip(others, encoded))
         self.words.update((word, stems[stem] + stems[end]) for word, stem, end in parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
