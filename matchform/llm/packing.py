@@ -36,7 +36,7 @@ CLASS_TOKENS = 8
 GAP = 5e-4
 # Ranges into which the pieces of one class are dealt for ranking.
 RANK_BUCKETS = 512
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 TRAILING = "!#$%&*+,-./:;<=>?@\\^_`|~"
 
 
