@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.config import RAW_COLUMNS, RAW_SCHEMA
-from matchform.functions.json import is_ok_response, parses_as_object
+from matchform.functions.json import flatten, is_ok_response, parses_as_object
 
 # Participant fields read from a match document, with the raw table's types.
 # challenges and perks are nested objects; a string field receives their JSON text.
@@ -38,9 +38,14 @@ MATCH_DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
+DOCUMENT_HEAD_SCHEMA = (
+    "metadata struct<dataVersion: string, matchId: string, participants: array<string>>, "
+    "info struct<gameCreation: bigint, gameDuration: bigint, queueId: bigint, platformId: string>"
+)
 
-def response_decode(responses: DataFrame) -> DataFrame:
-    """Classify every response as ok, bad_json, http_error or transport_error; flag retryable ones."""
+
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """``responses`` with their ``outcome`` (ok, bad_json, http_error or transport_error) and whether they are ``retryable``."""
     status = F.col("status")
     outcome = (
         F.when(status.isNull(), F.lit("transport_error"))
@@ -49,9 +54,12 @@ def response_decode(responses: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     retryable = status.isNull() | (status == 429) | status.between(500, 599)
-    return responses.select(
-        "response_id", "match_id", "attempt", "status", outcome.alias("outcome"), retryable.alias("retryable")
-    )
+    return responses.withColumns({"outcome": outcome, "retryable": retryable})
+
+
+def response_decode(responses: DataFrame) -> DataFrame:
+    """Every response without its text: what became of it, and whether to ask again."""
+    return with_outcome(responses).select("response_id", "match_id", "attempt", "status", "outcome", "retryable")
 
 
 def first_ok_responses(responses: DataFrame) -> DataFrame:
@@ -66,15 +74,33 @@ def first_ok_responses(responses: DataFrame) -> DataFrame:
     return ok.groupBy("match_id").agg(F.min_by(chosen, order).alias("r")).select("match_id", "r.*")
 
 
-def unnest_participants(documents: DataFrame) -> DataFrame:
-    """One raw row per participant of each document (``match_id``, ``requested_at``, ``body``).
+def first_documents(responses: DataFrame) -> DataFrame:
+    """Per match id, the parsed document (``doc``) of its first ok response and that one's ``requested_at``.
 
-    gameCreation and queueId come from the document's info; ingested_at is
-    the response's request time; nested objects stay JSON text.
+    Bodies are parsed before the choice, so only the fields that are read from
+    them are shuffled, never whole bodies.
     """
-    parsed = documents.select(
-        "match_id", "requested_at", F.from_json("body", MATCH_DOCUMENT_SCHEMA).alias("doc")
+    ok = responses.where(is_ok_response(F.col("status"), F.col("body")))
+    parsed = ok.select(
+        "match_id", "requested_at", "response_id", F.from_json("body", MATCH_DOCUMENT_SCHEMA).alias("doc")
     )
+    first = F.min_by(F.struct("requested_at", "doc"), F.struct("requested_at", "response_id"))
+    return parsed.groupBy("match_id").agg(first.alias("r")).select("match_id", "r.*")
+
+
+def unnest_participants(documents: DataFrame) -> DataFrame:
+    """One raw row per participant of each document.
+
+    Documents have ``match_id``, ``requested_at`` and either the text of the
+    ``body`` or the parsed ``doc``.  gameCreation and queueId come from the
+    document's info; ingested_at is the response's request time; nested
+    objects stay JSON text.
+    """
+    parsed = documents
+    if "doc" not in documents.columns:
+        parsed = documents.select(
+            "match_id", "requested_at", F.from_json("body", MATCH_DOCUMENT_SCHEMA).alias("doc")
+        )
     # posexplode_outer keeps Catalyst from inferring a "participants not
     # empty" filter below the projection, which would parse every body twice;
     # rows of null or empty lists (null position) are dropped after.
@@ -106,6 +132,13 @@ def tracked_participants(documents: DataFrame, accounts: DataFrame) -> DataFrame
     return unnest_participants(documents).join(tracked, "puuid", "left_semi").select(*RAW_COLUMNS)
 
 
+def flat_documents(responses: DataFrame) -> DataFrame:
+    """The head of every usable match document as plain columns with dotted names; the list of players stays an array."""
+    ok = responses.where(is_ok_response(F.col("status"), F.col("body")))
+    parsed = ok.select("response_id", "match_id", F.from_json("body", DOCUMENT_HEAD_SCHEMA).alias("doc"))
+    return flatten(parsed.select("response_id", "match_id", "doc.*"))
+
+
 def document_validation(responses: DataFrame) -> DataFrame:
     """Check usable documents against the expected match shape.
 

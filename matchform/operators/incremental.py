@@ -102,13 +102,17 @@ def audit_from_counts(stored_rows: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def late_rows(raw: DataFrame, silver: DataFrame) -> DataFrame:
+def late_rows(raw: DataFrame, silver: DataFrame, player_marks: DataFrame | None = None) -> DataFrame:
     """Cleaned rows at or below their player's mark that the cleaned table lacks.
 
     These arrived after newer matches were loaded, so the incremental load
     will never pick them up; an insert-only merge can backfill them.
+    ``player_marks`` can hold the players' marks if these are stored already.
     """
+    player_marks = marks(silver) if player_marks is None else player_marks
     cleaned = silver_transform(raw)
     stored_keys = silver.select("puuid", "gameCreation").distinct()
-    candidates = cleaned.join(marks(silver), "puuid").where(F.col("gameCreation") <= F.col("mark"))
+    candidates = cleaned.join(player_marks, "puuid").where(F.col("gameCreation") <= F.col("mark"))
+    # Dealt by match as well, so that the next join does not hold one player's rows together.
+    candidates = candidates.repartition("puuid", "gameCreation")
     return candidates.join(stored_keys, ["puuid", "gameCreation"], "left_anti").select(*SILVER_COLUMNS)

@@ -3,12 +3,11 @@
 A plain ``row_number() OVER (PARTITION BY puuid ...)`` sends every row of a
 player to one task; a player holding a third of the table would then be
 sorted by a single core.  :func:`recency_rank` splits each player's history
-into time buckets of bounded size, numbers rows inside each bucket in
-parallel and adds the number of rows in newer buckets.  The result equals the
-plain window.  The per-player statistics and the per-bucket offsets are
-small (one row per player, one per player and bucket); they are checkpointed
-to the shared checkpoint folder, so the table itself is read once for each of
-them and once for the numbering.
+into days, numbers the rows of each day in parallel and adds the number of
+rows of newer days.  The result equals the plain window.  Rows are counted per
+player and day by a partial aggregate, and the counts are checkpointed to the
+shared checkpoint folder.  The rows themselves are then shuffled once, by
+player and day, which serves both the join with the counts and the numbering.
 """
 
 from __future__ import annotations
@@ -20,7 +19,9 @@ from matchform.config import MATCH_TIME, PLAYER_KEY, SILVER_TIEBREAK_COLUMNS
 from matchform.operators.expand import repeat_rows
 from matchform.session import checkpoint_root
 
-# Rows per bucket; sized so a bucket sorts comfortably in one task.
+# Buckets are days of match time, in its unit.
+BUCKET_MS = 24 * 60 * 60 * 1000
+# Rows that sort comfortably in one task.
 DEFAULT_BUCKET_ROWS = 2_000_000
 
 
@@ -45,9 +46,8 @@ def top_recent(df: DataFrame, n: int, key: str = PLAYER_KEY, tiebreak: list[str]
     return ranked.where(F.col("recency") <= n)
 
 
-# A bucket holding more than this many times ``bucket_rows`` rows has rows
-# bunched at one match time, typically many identical copies; its copies are
-# counted map-side and numbered as one row each, then expanded again.
+# A bucket holding more than this many times ``bucket_rows`` rows is numbered
+# in slices, after its identical copies were counted map-side.
 HOT_BUCKET_FACTOR = 2
 
 
@@ -66,13 +66,12 @@ def recency_rank(
     total in recency order, nulls adding nothing), computed with the same
     buckets.
 
-    Buckets are ranges of ``time_col`` whose width is chosen per key from its
-    row count, so ties on the match time always share a bucket and bucket
-    order agrees with row order.  Steps: per-key statistics (partial
-    aggregation), bucket sizes and prefix offsets (small tables), then a
-    window over (key, bucket).  Buckets that still come out oversized hold
-    rows bunched at one time; there identical rows are first counted by a
-    partial aggregate, numbered once, and expanded back to one row per copy.
+    Buckets are days of ``time_col`` (epoch milliseconds), so ties on the
+    match time always share a bucket and bucket order agrees with row order.
+    Steps: bucket sizes (partial aggregation) and their prefix sums, then a
+    window over (key, bucket).  In buckets of more than twice ``bucket_rows``
+    rows, identical rows are first counted by a partial aggregate, numbered
+    once, and expanded back to one row per copy.
     Whether such buckets exist is checked on the bucket sizes before the
     plan is built, so the common case runs a single window stage.
     """
@@ -83,38 +82,19 @@ def recency_rank(
     values = [f"_v{i}" for i in range(len(running))]
     base = df.select("*", *[value.alias(v) for v, value in zip(values, running.values())])
 
-    stats = base.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max(time_col).alias("_tmax"),
-        F.min(time_col).alias("_tmin"),
-    )
-    stats = stats.select(
-        key,
-        "_tmax",
-        (
-            F.floor(
-                (F.col("_tmax") - F.col("_tmin")).cast("double")
-                / F.greatest(F.ceil(F.col("_rows") / F.lit(float(bucket_rows))), F.lit(1))
-            ).cast("long")
-            + F.lit(1)
-        ).alias("_width"),
-    ).checkpoint()
-    # A null match time sorts last; it gets the bucket after every other one.
-    bucket = F.when(F.col(time_col).isNull(), F.lit(1 << 40)).otherwise(
-        F.floor((F.col("_tmax") - F.col(time_col)) / F.col("_width")).cast("long")
-    )
-    bucketed = base.join(stats, key).withColumn("_bucket", bucket).drop("_tmax", "_width")
-
+    # A null match time sorts last; its bucket lies below every day.
+    day = F.coalesce(F.floor(F.col(time_col) / F.lit(BUCKET_MS)), F.lit(-(1 << 40)))
+    bucketed = base.withColumn("_bucket", day)
     sizes = bucketed.groupBy(key, "_bucket").agg(
         F.count(F.lit(1)).alias("_size"), *[F.sum(v).alias(f"_s{v}") for v in values]
     )
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    newer = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         key,
         "_bucket",
         "_size",
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        *[F.coalesce(F.sum(f"_s{v}").over(before), F.lit(0)).alias(f"_o{v}") for v in values],
+        F.coalesce(F.sum("_size").over(newer), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_s{v}").over(newer), F.lit(0)).alias(f"_o{v}") for v in values],
     ).checkpoint()
     tagged = bucketed.join(offsets, [key, "_bucket"])
     limit = HOT_BUCKET_FACTOR * bucket_rows

@@ -57,10 +57,10 @@ def ingest_landed_responses(
     wanted_ids = pairs.select("match_id").distinct()
     wanted_responses = responses.join(wanted_ids, "match_id", "left_semi")
     errors_path = f"{out_root}/fetch_errors"
-    decoded = documents.response_decode(wanted_responses).where(F.col("outcome") != "ok")
-    decoded.join(responses.select("response_id", "error"), "response_id").write.mode("error").parquet(errors_path)
+    failed = documents.with_outcome(wanted_responses).where(F.col("outcome") != "ok")
+    failed.drop("body", "requested_at").write.mode("error").parquet(errors_path)
 
-    rows = documents.unnest_participants(documents.first_ok_responses(wanted_responses))
+    rows = documents.unnest_participants(documents.first_documents(wanted_responses))
     listed = pairs.select("puuid", F.col("match_id").alias("matchId"))
     batch = land(rows.join(listed, ["puuid", "matchId"], "left_semi").select(*RAW_COLUMNS), f"{out_root}/batch")
     append_merging_schema(spark, batch, raw_path)
@@ -122,7 +122,12 @@ def document_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unnest_participants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.unnest_participants(documents.first_ok_responses(inputs.responses(spark, tables_dir)))
+    return documents.unnest_participants(documents.first_documents(inputs.responses(spark, tables_dir)))
+
+
+def flat_documents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The head of every usable landed match document, flattened into dotted columns."""
+    return documents.flat_documents(inputs.responses(spark, tables_dir))
 
 
 def champion_matchups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +137,7 @@ def champion_matchups_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracked_participants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = documents.first_ok_responses(inputs.responses(spark, tables_dir))
+    docs = documents.first_documents(inputs.responses(spark, tables_dir))
     return documents.tracked_participants(docs, inputs.accounts(spark, tables_dir))
 
 
@@ -165,7 +170,7 @@ def bronze_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append freshly parsed tracked rows to the raw table and read it back whole."""
     out = work_dir(spark, "bronze_append")
     raw_path = working_table(tables_dir, "match_participants", out)
-    docs = documents.first_ok_responses(inputs.responses(spark, tables_dir))
+    docs = documents.first_documents(inputs.responses(spark, tables_dir))
     batch = land(documents.tracked_participants(docs, inputs.accounts(spark, tables_dir)), f"{out}/batch")
     append_merging_schema(spark, batch, raw_path)
     return read_table(spark, raw_path, merge_schema=True).select(*RAW_COLUMNS)

@@ -116,7 +116,11 @@ def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental.pending_rows(inputs.raw_participants(spark, tables_dir), inputs.ranked_matches(spark, tables_dir))
+    """Raw rows that the next load would pick up."""
+    # Beside a stored table, unlike beside an aggregate, adaptive execution can split a player with very many rows.
+    marks = incremental.marks(inputs.ranked_matches(spark, tables_dir))
+    stored = land(marks, f"{work_dir(spark, 'pending_rows')}/marks")
+    return incremental.rows_after_marks(inputs.raw_participants(spark, tables_dir), stored)
 
 
 def pending_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +134,10 @@ def high_water_mark_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return incremental.late_rows(inputs.raw_participants(spark, tables_dir), inputs.ranked_matches(spark, tables_dir))
+    """Cleaned rows that arrived too late for the incremental load."""
+    silver = inputs.ranked_matches(spark, tables_dir)
+    stored = land(incremental.marks(silver), f"{work_dir(spark, 'late_rows')}/marks")
+    return incremental.late_rows(inputs.raw_participants(spark, tables_dir), silver, stored)
 
 
 def reconcile_silver_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; callers pass only folders that they wrote in the same run."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders inside ``path``; none if it is missing or a file."""
     fs, hpath = _fs_and_path(spark, path)

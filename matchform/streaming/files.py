@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from matchform.sources.paths import _fs_and_path
+from matchform.sources.paths import _fs_and_path, matching_paths
 
 
 def read_table_stream(
@@ -30,18 +30,8 @@ def batch_folder(root: str, batch_id: int) -> str:
 
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
     """Ids of the batch folders present under ``root`` (folders written completely carry _SUCCESS)."""
-    fs, hpath = _fs_and_path(spark, root)
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            success = status.getPath().toString() + "/_SUCCESS"
-            success_fs, success_path = _fs_and_path(spark, success)
-            if success_fs.exists(success_path):
-                ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+    complete = matching_paths(spark, f"{root}/batch_id=*/_SUCCESS")
+    return sorted(int(path.split("/")[-2].split("=", 1)[1]) for path in complete)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, below: int | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from matchform.operators.cleaning import filter_ranked_rows, silver_columns
 from matchform.operators.metrics import counters, kpis_from_counters
 from matchform.operators.ordering import top_recent
 from matchform.session import work_dir
-from matchform.sources.paths import table_location
+from matchform.sources.paths import delete_folder, table_location
 from matchform.streaming.files import batch_folder, batch_ids, read_table_stream
 
 _TOTALS_SCHEMA = T.StructType(
@@ -42,9 +42,16 @@ def _read_version(spark: SparkSession, root: str, version: int | None, schema: T
 def run_kpi_stream(
     spark: SparkSession, raw_path: str, out_root: str, max_files_per_trigger: int | None = None, recent: int = RECENT_MATCHES
 ) -> None:
-    """Consume every raw file available now, publishing ``out_root/kpis/batch_id=N`` after each batch."""
+    """Consume every raw file available now, publishing ``out_root/kpis/batch_id=N`` after each batch.
+
+    Of the versions that a run writes, the last two stay: the newest, and the
+    one from which a batch that stopped half-way is computed again.
+    """
+    written: list[int] = []
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
+        # Both tables below are computed from the batch, which is cleaned and de-duplicated once.
+        batch = batch.persist()
         previous = _latest_below(spark, f"{out_root}/totals", batch_id)
         old_totals = _read_version(spark, f"{out_root}/totals", previous, _TOTALS_SCHEMA)
         old_top = _read_version(spark, f"{out_root}/newest", previous, SILVER_SCHEMA)
@@ -59,6 +66,12 @@ def run_kpi_stream(
         saved_newest = spark.read.parquet(batch_folder(f"{out_root}/newest", batch_id))
         kpis = kpis_from_counters(saved_totals, saved_newest.groupBy(PLAYER_KEY).agg(*counters("r_")))
         kpis.write.mode("overwrite").parquet(batch_folder(f"{out_root}/kpis", batch_id))
+        batch.unpersist()
+        written.append(batch_id)
+        while len(written) > 2:
+            old = written.pop(0)
+            for table in ("totals", "newest", "kpis"):
+                delete_folder(spark, batch_folder(f"{out_root}/{table}", old))
 
     raw = read_table_stream(spark, raw_path, RAW_SCHEMA, max_files_per_trigger)
     cleaned = filter_ranked_rows(raw).select(*silver_columns(raw)).dropDuplicates(SILVER_COLUMNS)

@@ -94,3 +94,17 @@ def test_tracked_only(spark, responses):
     accounts = spark.createDataFrame([("T1",), ("U",)], "puuid string")
     rows = documents.tracked_participants(documents.first_ok_responses(responses), accounts).collect()
     assert sorted((r.matchId, r.puuid) for r in rows) == [("M1", "T1"), ("M6", "U"), ("M8", "T1")]
+
+
+def test_parsing_before_the_choice_gives_the_same_rows(responses):
+    texts = documents.unnest_participants(documents.first_ok_responses(responses))
+    parsed = documents.unnest_participants(documents.first_documents(responses))
+    assert sorted(map(str, parsed.collect())) == sorted(map(str, texts.collect()))
+
+
+def test_flat_documents(responses):
+    got = {r["response_id"]: r for r in documents.flat_documents(responses).collect()}
+    assert set(got) == {2, 3, 8, 10}
+    assert got[10]["match_id"] == "M8" and got[10]["metadata.matchId"] == "OTHER"
+    assert got[2]["info.gameDuration"] == 1200 and got[2]["info.queueId"] == 420 and got[8]["info.queueId"] is None
+    assert got[2]["metadata.participants"] == []

@@ -166,3 +166,19 @@ def test_repeat_rows_chunks(spark):
     df = spark.createDataFrame([("a", 7), ("b", 2), ("c", 0)], "k string, n long")
     got = sorted((r.k, r._copy) for r in repeat_rows(df, "n", chunk=3).collect())
     assert got == [("a", i) for i in range(1, 8)] + [("b", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("report", [history.match_history, history.rolling_form, history.win_streaks])
+def test_no_task_gets_a_whole_history(spark, silver, report):
+    """Without broadcasts, rows are dealt by player and day or by player and block; only sums are dealt by player."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = report(silver)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    dealt = [i for i, line in enumerate(plan) if "hashpartitioning(puuid" in line]
+    assert dealt
+    for i in dealt:
+        by_part = any(name in plan[i] for name in ("_bucket", "_block", "_island"))
+        assert by_part or "partial_" in plan[i + 1], plan[i]

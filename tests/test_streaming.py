@@ -52,6 +52,15 @@ def test_kpi_stream_equals_batch_after_restart(spark, tables, folder):
     assert_same_rows(published_kpis(spark, out).toPandas(), metrics.player_kpis(cleaning.silver_transform(raw)).toPandas())
 
 
+def test_kpi_stream_keeps_two_versions(spark, tables, folder):
+    raw = inputs.raw_participants(spark, tables).limit(400)
+    feed(split_files(raw, folder, parts=5), f"{folder}/source")
+    run_kpi_stream(spark, f"{folder}/source", f"{folder}/out", max_files_per_trigger=1)
+    for table in ("totals", "newest", "kpis"):
+        assert len(glob.glob(f"{folder}/out/{table}/batch_id=*")) == 2
+    assert published_kpis(spark, f"{folder}/out").count() > 0
+
+
 def test_silver_stream_inserts_each_new_key_once(spark, tables, folder):
     raw = inputs.raw_participants(spark, tables)
     target = f"{folder}/silver"
