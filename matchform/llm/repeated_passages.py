@@ -7,10 +7,13 @@ tree over the shingle hashes, and only the nodes long enough to hold a passage
 are kept, about one for every 25 words.  Two passages of similarity s share
 their smallest shingle under a share s of the orders.
 
-Windows of all texts are filed by smallest shingle and joined to the first
-document there, so a passage in very many documents costs one row for each.
-Where windows of enough orders overlap, the two texts are compared and the
-passage's limits and similarity found.
+Windows of all texts are filed by smallest shingle.  Two texts that meet under
+enough orders are compared, and the limits and similarity of their passages
+found.  A text is first compared only with the first document of each of its
+windows, so a passage in very many documents costs one row for each.  Windows
+that no found passage holds are then searched among ever more of the earlier
+documents, until none is left: a first document that has only a short part of
+the passage, or too different a variant, hides no later one.
 """
 
 from __future__ import annotations
@@ -20,10 +23,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.llm.corpus import documents
+from matchform.llm.corpus import documents, settled
 
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
@@ -31,6 +34,10 @@ SIMILARITY = 0.8
 # Random orders of the shingles, and how many must agree on a passage.
 ORDERS = 4
 AGREEING = 2
+# Each search takes this many times as many documents of a window as the one before.
+GROWTH = 16
+# So few pairs of documents go to every task, and only the texts that they name are moved.
+FEW_PAIRS = 200_000
 LENGTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
 _KEYS = np.random.default_rng(23).integers(1 << 62, size=(ORDERS, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -82,7 +89,7 @@ def compact_windows(values: np.ndarray) -> list[tuple[int, int, int]]:
 
 
 def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Compact windows of all texts: ``smallest`` shingle, ``doc``, number of the ``order``, ``first`` and ``last`` shingle."""
+    """Compact windows of all texts: ``smallest`` shingle, ``doc``, number of the ``order`` and ``at``, the shingle's place."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -96,23 +103,13 @@ def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     values ^= values >> np.uint64(32)
                     found = np.array(compact_windows(values), np.int64)
                     smallest = values[found[:, 1]].view(np.int64)
-                    parts.append((smallest, np.full(len(found), doc), np.full(len(found), order), found[:, 0], found[:, 2]))
+                    parts.append((smallest, np.full(len(found), doc), np.full(len(found), order), found[:, 1]))
             if parts:
                 columns = map(np.concatenate, zip(*parts))
-                yield pd.DataFrame(dict(zip(("smallest", "doc", "order", "first", "last"), columns)))
+                yield pd.DataFrame(dict(zip(("smallest", "doc", "order", "at"), columns)))
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(windows, "smallest long, doc long, order byte, first int, last int")
-
-
-def agreed(windows: np.ndarray, length: int) -> np.ndarray:
-    """Which of ``length`` shingles lie in windows of at least ``AGREEING`` orders; rows are (order, first, last)."""
-    orders = np.zeros(length + 1, np.int64)
-    for order in np.unique(windows[:, 0]):
-        own = windows[windows[:, 0] == order]
-        steps = np.bincount(own[:, 1], minlength=length + 1) - np.bincount(own[:, 2] + 1, minlength=length + 1)
-        orders += np.cumsum(steps) > 0
-    return orders[:length] >= AGREEING
+    return rows.mapInPandas(windows, "smallest long, doc long, order byte, at int")
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
@@ -121,33 +118,32 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
     return common / (len(left) + len(right) - common)
 
 
-def shared_passages(hashes: np.ndarray, where: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, float]]:
+def shared_passages(hashes: np.ndarray, other: np.ndarray) -> list[tuple[int, int, int, float]]:
     """(first, last, first in the other, similarity) of the passages that two texts share, in shingles.
 
-    Looks at the places marked in ``where``.  A passage is a stretch with so
-    many shingles of the other text that the sets of both sides are similar
-    enough; one in which they are not after all is cut in two and looked at again.
+    A passage is a stretch with so many shingles of the other text that the
+    sets of both sides are similar enough; one in which they are not after all
+    is cut in two and looked at again.
     """
     order = np.argsort(other, kind="stable")
     found = np.minimum(np.searchsorted(other, hashes, sorter=order), len(other) - 1)
     place = order[found]
-    same = where & (other[place] == hashes)
+    same = other[place] == hashes
     # With equally many shingles on either side, sets of this similarity have 2s / (1 + s) of them in common.
     gain = np.where(same, 1.0, -2 * SIMILARITY / (1 - SIMILARITY))
     passages, open_ = [], [(0, len(hashes))]
     while open_:
         low, high = open_.pop()
-        if same[low:high].sum() < SIMILARITY * LENGTH:
+        if high - low < LENGTH or same[low:high].sum() < SIMILARITY * LENGTH:
             continue
+        # The best stretch that is long enough and has common shingles at both ends.
         total = np.concatenate([[0], np.cumsum(gain[low:high])])
-        lowest = np.minimum.accumulate(total)
-        end = int((total - lowest).argmax())
-        start = int(total[: end + 1].argmin())
-        first, last = low + start, low + end - 1
-        if last - first + 1 < LENGTH:
-            # The best stretch is too short, so none across it is better; look on both sides.
-            open_ += [(low, first), (last + 1, high)] if end else []
+        starts = np.where(same[low:high], total[:-1], np.inf)[: high - low - LENGTH + 1]
+        gains = np.where(same[low + LENGTH - 1 : high], total[LENGTH:] - np.minimum.accumulate(starts), -np.inf)
+        if gains.max() < 0:
             continue
+        end = int(gains.argmax())
+        first, last = low + int(starts[: end + 1].argmin()), low + end + LENGTH - 1
         inside = np.arange(first, last + 1)[same[first : last + 1]]
         # The other side lies at the usual distance or, in a text that repeats itself, where its shingles first occur.
         shift = int(np.median(place[inside] - inside))
@@ -162,25 +158,11 @@ def shared_passages(hashes: np.ndarray, where: np.ndarray, other: np.ndarray) ->
     return sorted(passages)
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each passage that an earlier document has too, with its place there.
-
-    Returns ``id_col``, ``start_word`` and ``end_word`` (from 0, inclusive),
-    ``first_<id_col>`` and ``first_start_word`` (the document with the
-    smallest id found to hold it, and where) and ``similarity``, the Jaccard
-    similarity of both sides' five-word shingles, at least 0.8.  Null or short
-    texts and rows without an id have no passages; repeats within a document
-    and between rows of the same id do not count.
-    """
-    windows = passage_windows(docs, id_col, text_col)
-    holders = windows.groupBy("smallest").agg(F.min("doc").alias("holder"), F.max("doc").alias("latest"))
-    matches = windows.join(holders.where("holder < latest"), "smallest").where("doc != holder")
-    pairs = (
-        matches.groupBy("doc", "holder")
-        .agg(F.collect_list(F.array(F.col("order").cast("int"), "first", "last")).alias("windows"))
-        .where(F.size(F.array_distinct(F.transform("windows", lambda window: window[0]))) >= AGREEING)
-    )
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The passages that each ``doc`` of ``pairs`` shares with its ``holder``; ``texts`` has ``id`` and ``text``."""
+    if pairs.count() <= FEW_PAIRS:
+        named = pairs.select(F.explode(F.array("doc", "holder")).alias("id")).distinct()
+        texts = texts.join(F.broadcast(named), "id", "left_semi")
     both = (
         pairs.join(texts.withColumnRenamed("text", "own_text"), F.col("doc") == F.col("id"))
         .drop("id")
@@ -192,20 +174,71 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         before, other = None, np.zeros(0, np.uint64)
         for batch in batches:
             rows = []
-            for doc, holder, windows, own_text, text in batch.itertuples(index=False):
+            for doc, holder, own_text, text in batch.itertuples(index=False):
                 if text != before:  # rows of one holder come one after the other
                     before, other = text, shingle_hashes(text)
                 hashes = shingle_hashes(own_text)
-                windows = np.stack(windows)
-                if len(other) and windows[:, 2].max() < len(hashes):
-                    where = agreed(windows, len(hashes))
-                    for first, last, begin, similarity in shared_passages(hashes, where, other):
+                if len(other) and len(hashes):
+                    for first, last, begin, similarity in shared_passages(hashes, other):
                         rows.append((doc, first, last + SHINGLE_WORDS - 1, holder, begin, similarity))
             yield pd.DataFrame(rows, columns=["doc", "start", "end", "holder", "begin", "similarity"])
 
-    found = both.mapInPandas(compare, "doc long, start int, end int, holder long, begin int, similarity double")
+    return both.mapInPandas(compare, "doc long, start int, end int, holder long, begin int, similarity double")
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each passage that an earlier document has too, with its place there.
+
+    Returns ``id_col``, ``start_word`` and ``end_word`` (from 0, inclusive),
+    ``first_<id_col>`` and ``first_start_word`` (the document with the
+    smallest id found to hold it, and where) and ``similarity``, the Jaccard
+    similarity of both sides' five-word shingles, at least 0.8.  Null or short
+    texts and rows without an id have no passages; repeats within a document
+    and between rows of the same id do not count.
+    """
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    group = Window.partitionBy("smallest")
+    # `earlier`: how many documents before this one have a window with the same smallest shingle.
+    filed = passage_windows(docs, id_col, text_col).withColumns(
+        {"earlier": F.dense_rank().over(group.orderBy("doc")) - 1, "latest": F.max("doc").over(group)}
+    )
+    shared = settled(filed.where("earlier > 0 or doc < latest").drop("latest"))
+    holders = shared.select("smallest", F.col("doc").alias("holder"), F.col("earlier").alias("number")).distinct()
+
+    searched, upto = shared.where("earlier > 0"), 1
+    done, passages = None, None
+    while True:
+        pairs = (
+            searched.join(holders.where(F.col("number") < upto), "smallest")
+            .where("holder < doc")
+            .groupBy("doc", "holder")
+            .agg(F.expr("bit_or(shiftleft(1, `order`))").alias("orders"))
+            .where(F.bit_count("orders") >= AGREEING)
+            .drop("orders")
+        )
+        pairs = settled(pairs if done is None else pairs.join(done, ["doc", "holder"], "left_anti"))
+        done = pairs if done is None else done.unionByName(pairs)
+        found = settled(_compared(pairs, texts))
+        passages = found if passages is None else passages.unionByName(found)
+
+        spans = found.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        held = F.exists("spans", lambda span: F.col("at").between(span["start"], span["end"] - SHINGLE_WORDS + 1))
+        left = searched.join(spans, "doc", "left").where(~F.coalesce(held, F.lit(False))).drop("spans")
+        # Windows that have met all earlier documents still count for those that other windows of the text will meet.
+        more = left.groupBy("doc").agg(F.max("earlier").alias("most")).where(F.col("most") > upto)
+        searched = settled(left.join(more.select("doc"), "doc", "left_semi"))
+        if searched.isEmpty():
+            break
+        upto *= GROWTH
+
+    # A search among several documents can find a passage in more than one: the first of them stays.
+    places = passages.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "holder")).alias("places"))
+    first = ~F.exists(
+        "places",
+        lambda place: (place["holder"] < F.col("holder")) & (place["start"] <= F.col("start")) & (place["end"] >= F.col("end")),
+    )
     names = [id_col, "start_word", "end_word", f"first_{id_col}", "first_start_word", "similarity"]
-    return found.distinct().toDF(*names)
+    return passages.join(places, "doc").where(first).drop("places").distinct().toDF(*names)
 
 
 def repeated_passages_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,12 +66,25 @@ def test_planted_passages_are_found_and_others_left_alone(spark):
     texts[61] = prose(999, 110)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     rows = repeated_passages(docs).collect()
-    assert {r["doc_id"] for r in rows} == {*range(41, 52), 60, 61} - ({60} - {r["doc_id"] for r in rows})
+    assert {r["doc_id"] for r in rows} == {*range(41, 52), 60, 61}
     for r in rows:
         if 41 <= r["doc_id"] < 52:
             assert (r["first_doc_id"], r["start_word"], r["end_word"], r["similarity"]) == (40, 80, 139, 1.0)
 
 
+def test_earlier_variants_do_not_hide_a_passage(spark):
+    rows = []
+    for n in range(40):
+        passage = prose(5000 + n, 55)
+        variant = passage.split()
+        variant[18] = variant[36] = "changed"
+        for i, middle in enumerate((" ".join(variant), passage, passage)):
+            rows.append((3 * n + i, f"{prose(6000 + 3 * n + i, 60)} {middle} {prose(7000 + 3 * n + i, 60)}"))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    exact = {(r["doc_id"], r["first_doc_id"]) for r in found if r["similarity"] == 1}
+    assert exact == {(3 * n + 2, 3 * n + 1) for n in range(40)}
+
+
 def test_equal_texts_have_equal_fingerprints_and_edits_show(spark):
     text = prose(7, 400)
     words = text.split()
