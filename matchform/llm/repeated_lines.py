@@ -1,12 +1,9 @@
-"""Removing runs of lines that occurred before, by winnowing.
+"""Removing runs of lines that occurred before.
 
-Every two neighbouring lines of a text are hashed together, and of every two
-neighbouring hashes the smaller one is kept as a fingerprint.  A run of three
-lines thus always leaves a fingerprint, the same wherever the run occurs.
-Fingerprints are joined to their first occurrence and the match is extended by
-one line on either side, which is as far as the next fingerprint can be; a
-longer run is covered by its fingerprints together.  Later occurrences are
-deleted, the first one stays.
+Every two neighbouring lines of a text are hashed together, and all pairs but
+the first of each hash are repeats.  A longer run is covered by its pairs, each
+of which occurred where the run did.  Later occurrences are deleted, the first
+one stays.
 
 All steps are DataFrame operations on hashes of lines; only the last one, which
 cuts the lines out, moves texts.
@@ -20,47 +17,27 @@ from pyspark.sql import functions as F
 from matchform.llm.corpus import documents, settled
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The kept pairs of lines: their ``pair`` hash, ``at`` (first line) and the line hashes ``before`` and ``after``."""
-    pairs = F.transform("hashes", lambda line, i: F.xxhash64(line, F.get("hashes", i + 1)))
-    numbered = lines.withColumn("pairs", F.slice(pairs, F.lit(1), F.size("hashes") - 1)).where(F.size("hashes") > 1)
-
-    def kept(pair: Column, i: Column) -> Column:
-        # A pair stays if it is the smaller of the two in either window that it is in; of equal ones the later.
-        left, right = F.get("pairs", i - 1), F.get("pairs", i + 1)
-        alone = left.isNull() & right.isNull()
-        return alone | F.coalesce(pair <= left, F.lit(False)) | F.coalesce(pair < right, F.lit(False))
-
-    chosen = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda i: kept(F.get("pairs", i), i))
-    return (
-        numbered.select("doc", "hashes", "pairs", F.explode(chosen).alias("at"))
-        .select(
-            F.get("pairs", F.col("at")).alias("pair"),
-            "doc",
-            "at",
-            F.get("hashes", F.col("at") - 1).alias("before"),
-            F.get("hashes", F.col("at") + 2).alias("after"),
-            (F.get("hashes", F.col("at")).isNull() & F.get("hashes", F.col("at") + 1).isNull()).alias("blank"),
-        )
-        .where("not blank")
-        .drop("blank")
-    )
+def _marks(lines: DataFrame) -> DataFrame:
+    """A row for every two neighbouring lines that are not both blank: their ``mark`` (a hash), ``doc``, ``start`` and ``end``."""
+
+    def pair(line: Column, i: Column) -> Column:
+        after = F.get("hashes", i + 1)
+        mark = F.xxhash64(F.coalesce(line, F.lit(0)), F.coalesce(after, F.lit(0)))
+        there = (i + 1 < F.size("hashes")) & (line.isNotNull() | after.isNotNull())
+        return F.when(there, F.struct(mark.alias("mark"), i.alias("start"), (i + 1).alias("end")))
+
+    marks = F.filter(F.transform("hashes", pair), lambda mark: mark.isNotNull())
+    return lines.select("doc", F.explode(marks).alias("found")).select("doc", "found.*")
 
 
 def _kept_ranges(lines: DataFrame) -> DataFrame:
     """For each document that repeats something: the ranges of lines that stay before its last repeat, and that one's end."""
-    marks = _fingerprints(lines)
-    first = marks.groupBy("pair").agg(
-        F.min(F.struct("doc", "at", "before", "after")).alias("first"), F.count(F.lit(1)).alias("times")
-    )
+    marks = _marks(lines)
+    first = marks.groupBy("mark").agg(F.min(F.struct("doc", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
     repeats = (
-        marks.join(first.where("times > 1"), "pair")
-        .where("doc != first.doc or at != first.at")
-        .select(
-            "doc",
-            (F.col("at") - F.coalesce((F.col("before") == F.col("first.before")).cast("int"), F.lit(0))).alias("start"),
-            (F.col("at") + 1 + F.coalesce((F.col("after") == F.col("first.after")).cast("int"), F.lit(0))).alias("end"),
-        )
+        marks.join(first.where("times > 1"), "mark")
+        .where("doc != first.doc or start != first.start")
+        .select("doc", "start", "end")
     )
     before = Window.partitionBy("doc").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     gaps = repeats.withColumn("from", F.coalesce(F.max("end").over(before), F.lit(-1)) + 1)
@@ -72,9 +49,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` without the runs of two or more lines that occurred before, and ``removed_lines``, their number.
 
     "Before" means in a document with a smaller id (null first) or further up
-    in the same one.  Every repeat of three or more lines is found; of repeats
-    of exactly two lines, those that winnowing kept a fingerprint of.  Lines
-    are compared exactly; runs of blank lines are no repeats.  A text of one
+    in the same one.  Lines are compared exactly; runs of blank lines are no
+    repeats.  A text of one
     line stays as it is, a text that is all repeats becomes empty and a null
     text stays null.  Rows equal in id and text count as one document and are
     treated alike.

@@ -43,6 +43,12 @@ def test_only_earlier_runs_count_and_all_long_ones_do(spark):
         assert len(lines) - len(may) <= len(kept) <= len(lines) - len(must)
 
 
+def test_runs_go_whatever_surrounds_their_first_lines_elsewhere(spark):
+    groups = [[f"a{n}\nb{n}\nother", f"a{n}\nb{n}\nc{n}", f"a{n}\nb{n}\nc{n}", f"x\nb{n}\nc{n}\ny{n}"] for n in range(12)]
+    left = [[f"a{n}\nb{n}\nother", f"c{n}", "", f"x\ny{n}"] for n in range(12)]
+    assert lines_left(spark, sum(groups, [])) == sum(left, [])
+
+
 def test_windows_are_those_of_the_definition():
     rng = np.random.default_rng(0)
     for size, values in ((LENGTH - 1, 1 << 60), (LENGTH, 1 << 60), (900, 1 << 60), (300, 4)):
