@@ -33,7 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Delete runs of lines that an earlier document has; the documents stay."""
+    """Delete lines that an earlier document has; the documents stay."""
     return _measured(without_repeated_lines(docs).select(docs.columns))
 
 

@@ -49,6 +49,12 @@ def test_runs_go_whatever_surrounds_their_first_lines_elsewhere(spark):
     assert lines_left(spark, sum(groups, [])) == sum(left, [])
 
 
+def test_long_lines_go_on_their_own_and_short_ones_stay(spark):
+    line = "All of this may be copied freely."
+    texts = [f"a\n{line}\nb", f"c\n{line}\nd", line, "a", f"{line}\n{line}\ne", f"b\na\n{line}"]
+    assert lines_left(spark, texts) == [texts[0], "c\nd", "", "a", "e", "b"]
+
+
 def test_windows_are_those_of_the_definition():
     rng = np.random.default_rng(0)
     for size, values in ((LENGTH - 1, 1 << 60), (LENGTH, 1 << 60), (900, 1 << 60), (300, 4)):
