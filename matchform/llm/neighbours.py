@@ -6,6 +6,11 @@ its several nearest axes in every table, and all vectors found there are
 compared with it exactly.  Queries that find too few are compared with all
 vectors instead.
 
+Buckets know directions only, while a long vector can win from further away.
+Vectors are therefore filed in bands of similar length, and every query looks
+into every band.  A band of few vectors has none very near to a query, so it is
+compared whole.
+
 Of equal vectors only the smallest ids can be among the nearest, so no bucket
 holds more copies of a vector than there are neighbours to find; buckets that
 are large for other reasons are searched in parts.
@@ -30,6 +35,11 @@ ROTATIONS = 3
 SEED = 11
 # Vectors of a bucket that are compared at once.
 PART_ROWS = 20_000
+# Greatest length in a band against the smallest, and up to how many vectors it is compared whole.
+BAND = 1.1
+WHOLE_ROWS = 2_000
+# The cell of all vectors that are compared with every query, and the band of these.
+WHOLE = -1
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -56,43 +66,41 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.stack(column.to_numpy()).astype(np.float64)
 
 
-def _filed(vectors: DataFrame, tables: int, probes: int, longest: float, even: bool) -> DataFrame:
-    """A row (``cell``, ``vec_id``, ``vector``) for each bucket of each vector.
-
-    ``longest`` is the greatest length of a vector.  Unless lengths are even,
-    shorter vectors get one more coordinate that makes up for it, so that the
-    nearest direction has the largest inner product; queries (``longest`` 0)
-    have 0 there.
-    """
+def _filed(vectors: DataFrame, probes: int, bands: list[int] | None = None) -> DataFrame:
+    """A row (``cell``, ``vec_id``, ``vector``) for each bucket of each vector: in its own ``band``, or in all ``bands``."""
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if batch.empty:
                 continue
             rows = _matrix(batch["vector"])
-            lengths = np.linalg.norm(rows, axis=1, keepdims=True)
-            unit = rows / (longest or lengths)
-            if not even:
-                unit = np.hstack([unit, np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1, keepdims=True)))])
-            for table in range(tables):
+            unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+            for table in range(TABLES):
                 axes = nearest_axes(unit, table, probes)
                 copies = batch.loc[batch.index.repeat(axes.shape[1])]
-                yield copies.assign(cell=(table << 20) + axes.ravel())[["cell", "vec_id", "vector"]]
+                for band in [copies["band"].to_numpy()] if bands is None else bands:
+                    cells = ((band * TABLES + table) << 20) + axes.ravel()
+                    yield copies.assign(cell=cells)[["cell", "vec_id", "vector"]]
 
     return vectors.mapInPandas(file, "cell long, vec_id long, vector array<float>")
 
 
-def _search(base: DataFrame, queries: DataFrame, count: int, tables: int, probes: int, longest: float, even: bool) -> DataFrame:
-    """(``query``, ``vec_id``, ``score``): the best ``count`` rows of ``base`` found for each of ``queries``, itself included."""
-    filed = _filed(base, tables, 1, longest, even)
-    sizes = filed.groupBy("cell").count().collect()  # at most one row per table and signed axis
-    parts = queries.sparkSession.createDataFrame(
-        [(row["cell"], -(-row["count"] // PART_ROWS)) for row in sizes], "cell long, parts long"
-    )
-    asked = (
-        _filed(queries, tables, probes, 0.0, even)
-        .join(F.broadcast(parts), "cell")
-        .select("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "vec_id", "vector")
+def _search(base: DataFrame, queries: DataFrame, count: int, bands: list[int]) -> DataFrame:
+    """(``query``, ``vec_id``, ``score``): the best ``count`` rows of ``base`` found for each of ``queries``, itself included.
+
+    ``bands`` are those searched by direction; all other rows of ``base`` have the band ``WHOLE``.
+    """
+    whole = F.lit(WHOLE).cast("long").alias("cell")
+    filed = base.where(F.col("band") == WHOLE).select(whole, "vec_id", "vector")
+    asked = queries.select(whole, "vec_id", "vector")
+    if bands:
+        filed = filed.unionByName(_filed(base.where(F.col("band") != WHOLE), 1))
+        asked = asked.unionByName(_filed(queries, PROBES, bands))
+    sizes = filed.groupBy("cell").count().collect()  # at most one row per band, table and signed axis
+    rows = [(row["cell"], -(-row["count"] // (WHOLE_ROWS if row["cell"] == WHOLE else PART_ROWS))) for row in sizes]
+    parts = queries.sparkSession.createDataFrame(rows, "cell long, parts long")
+    asked = asked.join(F.broadcast(parts), "cell").select(
+        "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "vec_id", "vector"
     )
     filed = filed.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
 
@@ -141,26 +149,28 @@ def nearest_vectors(
 
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     kinds = usable(vectors).groupBy(F.size("vector").alias("width"))
-    kinds = kinds.agg(F.count(F.lit(1)).alias("rows"), F.max(squares).alias("most"), F.min(squares).alias("least"))
+    kinds = kinds.agg(F.count(F.lit(1)).alias("rows"), F.max(squares).alias("most"))
     kind = kinds.orderBy(F.desc("rows"), "width").first()
     result = "query_id long, rank int, vec_id long, score double"
     if kind is None:
         return vectors.sparkSession.createDataFrame([], result)
-    longest, even = kind["most"] ** 0.5, kind["least"] > 0.999 * kind["most"]
 
     fits = F.size("vector") == kind["width"]
     copies = Window.partitionBy("vector").orderBy("vec_id")
     base = usable(vectors).where(fits).withColumn("copy", F.row_number().over(copies))
-    base = settled(base.where(F.col("copy") <= count + 1).drop("copy"))
+    band = F.floor(F.log(F.lit(kind["most"]) / squares) / (2 * np.log(BAND))).cast("long")
+    base = settled(base.where(F.col("copy") <= count + 1).drop("copy").withColumn("band", band))
+    sizes = base.groupBy("band").count().where(F.col("count") > WHOLE_ROWS)
+    bands = [row["band"] for row in sizes.collect()]  # their number is limited by the range of floats
+    base = base.withColumn("band", F.when(F.col("band").isin(bands), F.col("band")).otherwise(WHOLE))
     asked = usable(queries).where(fits)
     distinct = settled(asked.groupBy("vector").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "vector"))
 
-    found = settled(_search(base, distinct, count + 1, TABLES, PROBES, longest, even))
+    found = settled(_search(base, distinct, count + 1, bands))
     enough = found.groupBy("query").count().where(F.col("count") > count).select(F.col("query").alias("vec_id"))
     short = settled(distinct.join(enough, "vec_id", "left_anti"))
     if not short.isEmpty():
-        every_axis = 4 * kind["width"] + 4
-        all_found = _search(base, short, count + 1, 1, every_axis, longest, even)
+        all_found = _search(base.withColumn("band", F.lit(WHOLE)), short, count + 1, [])
         found = found.join(short.select(F.col("vec_id").alias("query")), "query", "left_anti").unionByName(all_found)
 
     same = distinct.select(F.col("vec_id").alias("query"), "vector")

@@ -13,7 +13,8 @@ def brute_force(rows, queries, count=20):
     vectors = np.array([r[1] for r in rows], np.float32).astype(float)
     result = {}
     for query in queries:
-        scores = np.array([v @ vectors[ids == query][0] for v in vectors])
+        own = vectors[ids == query][0]
+        scores = np.array([v @ own for v in vectors])
         order = [i for i in np.lexsort((ids, -scores.round(9))) if ids[i] != query][:count]
         result[query] = ids[order].tolist()
     return result
@@ -40,6 +41,18 @@ def test_recall_with_copies_and_uneven_lengths(spark):
     assert got[40] == expected[40] and got[640] == expected[640]
 
 
+def test_recall_does_not_depend_on_lengths(spark):
+    rng = np.random.default_rng(7)
+    units = rng.normal(size=(5000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    one_long = np.where(np.arange(5000) == 7, 2.0, 1.0)
+    for lengths in (one_long, rng.choice([1.0, 1.3], 5000), rng.lognormal(sigma=0.5, size=5000)):
+        rows = [(i, vector, 0) for i, vector in enumerate((units * lengths[:, None]).tolist())]
+        expected = brute_force(rows, range(0, 5000, 100))
+        got = found(spark, rows)
+        assert np.mean([len(set(got[q]) & set(expected[q])) / 20 for q in expected]) >= 0.9
+
+
 def test_few_rows_are_searched_whole_and_odd_ones_left_out(spark):
     rng = np.random.default_rng(6)
     rows = [(i, rng.normal(size=8).tolist(), 0) for i in range(0, 30, 5)]
