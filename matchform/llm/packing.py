@@ -86,12 +86,13 @@ class WordEncoder:
 
         Most of them differ from a known one only in the case of ASCII letters,
         which the tokenizer drops, or in the punctuation behind the last letter
-        or digit, which is tokenized on its own.
+        or digit, which is tokenized on its own.  Words that can hold a special
+        token, such as <|endoftext|>, go to the tokenizer whole.
         """
         parts = []
         for word in words:
             stem = word.rstrip(TRAILING)
-            if stem[-1:].isalnum() and word[0] != "<":
+            if stem[-1:].isalnum() and word[0] != "<" and "<|" not in word:
                 parts.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
             else:
                 parts.append((word, word, ""))

@@ -18,7 +18,7 @@ def test_word_by_word_equals_whole_texts(sf001):
     import duckdb
 
     texts = [r[0] for r in duckdb.execute(f"SELECT text FROM '{sf001}/documents.parquet' LIMIT 200").fetchall()]
-    texts += ["", " ", "It's  Σίσυφος İstanbul é ǅ x y\tz\r\n<|endoftext|> a<|endoftext|>.b 12.5% x́.", "J̌. ''s ... !a!"]
+    texts += ["", " ", "It's  Σίσυφος İstanbul é ǅ x y\tz\r\n<|endoftext|> a<|endoftext|>.b 12.5% x́.", "J̌. ''s ... !a!", "The end.<|endoftext|> END<|endoftext|>, a<|b|>"]
     plain = Tokenizer.from_file(FILE)
     expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(FILE).encode(texts)] == expected
