@@ -8,11 +8,11 @@ which for most texts is after one or two.  A register agrees between two texts
 as often as their shingles do, with less variance than independent hashes give.
 
 Texts that agree in all registers of some band meet in a bucket.  There each one
-is tied to the smallest id if their signatures are alike enough, which gives
-loose groups without forming all pairs of a bucket.  Links are then confirmed on
-the full sets of shingles inside each loose group, and the documents that
-confirmed links connect form the result.  A pair that is connected already needs
-no comparison, so a group of very similar copies takes about one for each.
+is gathered around the smallest id if their signatures are alike enough, which
+takes one row for each and not one for each pair.  Links are then confirmed on
+the full sets of shingles among the texts around one centre, and the documents
+that confirmed links connect form the result.  A pair that is connected already
+needs no comparison, so a group of very similar copies takes about one for each.
 Large groups are compared in blocks, by many tasks.
 """
 
@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 from matchform.llm.components import connected_components
 from matchform.llm.corpus import documents, settled
+from matchform.plans.common import land
+from matchform.session import work_dir
 
 SHINGLE_WORDS = 3
 # Least share of common shingles, in percent of the union.
@@ -145,26 +147,30 @@ def with_signature(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("mark", mark(F.col(text_col)))
 
 
-def loose_groups(sets: DataFrame) -> DataFrame:
-    """``set_id`` and ``loose_group`` of all sets that may have a link, from ``set_id``, ``signature`` and ``buckets``.
+def gathered(sets: DataFrame) -> DataFrame:
+    """The sets around each ``centre`` that may have links with it or with each other: ``centre, set_id, signature``.
 
-    Every two sets that share enough are in the same group.
+    ``sets`` has ``set_id``, ``signature`` and ``buckets``.  The centre of a
+    bucket is its smallest id, so a bucket gives no more rows than it has sets.
     """
+    spark = sets.sparkSession
     met = sets.select("set_id", F.explode("buckets").alias("bucket"))
-    least = met.groupBy("bucket").agg(F.min("set_id").alias("other"), F.max("set_id").alias("last")).where("other < last")
-    pairs = met.join(least, "bucket").where("set_id != other").select("set_id", "other").distinct()
+    least = met.groupBy("bucket").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last")).where("centre < last")
+    # Most buckets hold one set.  The others are stored, so that Spark knows how few they are before it joins them.
+    shared = land(least.drop("last"), f"{work_dir(spark, 'near_duplicates')}/shared_buckets")
+    pairs = met.join(shared, "bucket").where("set_id != centre").select("set_id", "centre").distinct()
 
     @F.pandas_udf("int")
     def agreeing(one: pd.Series, other: pd.Series) -> pd.Series:
         return pd.Series((_rows(one) == _rows(other)).sum(axis=1))
 
     signatures = sets.select("set_id", "signature")
-    others = signatures.select(F.col("set_id").alias("other"), F.col("signature").alias("other_signature"))
-    alike = pairs.join(signatures, "set_id").join(others, "other").where(agreeing("signature", "other_signature") >= LEAST_AGREEING)
-    rooted = settled(connected_components(alike.select("set_id", "other")))
-    return rooted.select(F.col("node").alias("set_id"), F.col("root").alias("loose_group")).unionByName(
-        rooted.select(F.col("root").alias("set_id"), F.col("root").alias("loose_group")).distinct()
+    centres = signatures.select(F.col("set_id").alias("centre"), F.col("signature").alias("centre_signature"))
+    alike = settled(
+        pairs.join(signatures, "set_id").join(centres, "centre").where(agreeing("signature", "centre_signature") >= LEAST_AGREEING)
     )
+    own = alike.select("centre", F.col("centre").alias("set_id"), F.col("centre_signature").alias("signature")).distinct()
+    return alike.select("centre", "set_id", "signature").unionByName(own)
 
 
 def links_within(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray, parts: np.ndarray) -> list[tuple[int, int]]:
@@ -191,15 +197,15 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], signatures: np.ndarray
 
 
 def confirmed_links(texts: DataFrame) -> DataFrame:
-    """Links (``node``, ``other``) that hold on the full sets, from ``loose_group``, ``set_id``, ``signature`` and ``text``.
+    """Links (``node``, ``other``) that hold on the full sets, from ``centre``, ``set_id``, ``signature`` and ``text``.
 
-    A group too large for one task is cut into parts, and each task compares two of them.
+    The sets around one centre are compared with each other.  A group too large for one task is cut into parts, and each task compares two of them.
     """
     blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum(F.char_length("text")) / BLOCK_CHARS))
-    sizes = texts.groupBy("loose_group").agg(blocks.alias("blocks"))
-    cut = texts.join(sizes, "loose_group").withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks"))
+    sizes = texts.groupBy("centre").agg(blocks.alias("blocks"))
+    cut = texts.join(sizes, "centre").withColumn("part", F.pmod(F.xxhash64("set_id"), "blocks"))
     dealt = cut.withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    keys = ["loose_group", F.least("part", "facing").alias("low"), F.greatest("part", "facing").alias("high")]
+    keys = ["centre", F.least("part", "facing").alias("low"), F.greatest("part", "facing").alias("high")]
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(text) for text in block["text"]]
@@ -225,8 +231,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = firsts.where("set_id IS NOT NULL")
     is_first = (filled["doc_id"] == named["set_id"]) & (filled["set_key"] == named["set_key"])
     sets = filled.join(named, is_first).select("set_id", "signature", "buckets")
-    members = loose_groups(sets).join(sets.drop("buckets"), "set_id")
-    texts = docs.join(members, F.col("doc_id") == F.col("set_id")).drop("doc_id")
+    texts = docs.join(gathered(sets), F.col("doc_id") == F.col("set_id")).drop("doc_id")
     roots = connected_components(confirmed_links(texts))
     components = firsts.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "set_key", F.coalesce("root", "set_id").alias("component_id")
