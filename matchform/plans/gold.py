@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.operators import champions, history, metrics, players, reports
+from matchform.operators import champions, documents, history, metrics, players, reports, snapshots, standing
 from matchform.operators.cleaning import silver_transform
 from matchform.plans import inputs
 
@@ -123,3 +123,24 @@ def player_economy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def champion_pool_display_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The champion pool as the dashboard shows it: display labels, most played first."""
     return reports.champion_table_for_display(champions.champion_pool(inputs.ranked_matches(spark, tables_dir)))
+
+
+def player_standing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each player's win rate, KDA and vision score stand among all players."""
+    return standing.player_standing(player_kpis_report(spark, tables_dir))
+
+
+def team_contribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tracked player's kill participation and shares of the team's damage and gold."""
+    participants = documents.unnest_participants(documents.first_documents(inputs.responses(spark, tables_dir)))
+    return standing.team_contribution(participants, inputs.accounts(spark, tables_dir))
+
+
+def challenge_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player, the mean of every figure in the nested challenge data of ranked matches."""
+    return standing.challenge_profile(inputs.raw_participants(spark, tables_dir))
+
+
+def profile_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every name each player has gone by, and when."""
+    return snapshots.name_periods(inputs.accounts(spark, tables_dir))

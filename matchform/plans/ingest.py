@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.config import ACCOUNT_REGION, DEFAULT_API_HOST, RAW_COLUMNS
-from matchform.operators import champions, documents, players, quality
+from matchform.operators import champions, documents, players, quality, repair, snapshots
 from matchform.plans import inputs
 from matchform.plans.common import land, working_table
 from matchform.session import work_dir
@@ -179,3 +179,15 @@ def bronze_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def queue_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player and queue: raw rows, distinct matches, and whether the queue is ranked."""
     return quality.queue_mix(inputs.raw_participants(spark, tables_dir))
+
+
+def bronze_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the raw table by the latest fetch of each player's match, as a new version in a work folder."""
+    target = working_table(tables_dir, "match_participants", work_dir(spark, "bronze_compact"))
+    replace_table(spark, repair.latest_fetches(read_table(spark, target, merge_schema=True)), target)
+    return read_table(spark, target.rewritten())
+
+
+def history_gaps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of every player's match history that no fetched list covers, with the request that starts filling each."""
+    return snapshots.history_gaps(inputs.id_lists(spark, tables_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from matchform.config import SILVER_SCHEMA
-from matchform.operators import cleaning, incremental, metrics, quality
+from matchform.operators import cleaning, incremental, metrics, quality, repair
 from matchform.plans import inputs
 from matchform.plans.common import land, working_table
 from matchform.session import work_dir
@@ -164,3 +164,21 @@ def changed_player_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changed_player_kpis(read_table(spark, target, merge_schema=True), result.appended)
 
 
+def repair_silver(spark: SparkSession, raw: DataFrame, silver_path: str | StoredTable, staging_path: str) -> None:
+    """Replace the cleaned table by its repaired rows, in one step.
+
+    The raw table is cleaned once and landed under ``staging_path``, a new
+    folder, since both what is added and what gives way depend on it.
+    """
+    finish_loads(spark, silver_path)
+    fresh = land(repair.fresh_silver(raw), f"{staging_path}/fresh")
+    stored = read_or_empty(spark, silver_path, SILVER_SCHEMA, merge_schema=True)
+    replace_table(spark, repair.repaired_silver(fresh, stored), silver_path)
+
+
+def silver_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair the cleaned table from the raw one, as a new version in a work folder."""
+    out = work_dir(spark, "silver_repair")
+    target = working_table(tables_dir, "ranked_matches", out)
+    repair_silver(spark, inputs.raw_participants(spark, tables_dir), target, f"{out}/staging")
+    return read_table(spark, target.rewritten())

@@ -14,6 +14,7 @@ from matchform.config import (
     NARROW_BITS,
     NARROW_TYPES,
     RANKED_QUEUES,
+    RAW_COLUMNS,
     RECENT_MATCHES,
     SILVER_TIEBREAK_COLUMNS,
 )
@@ -511,3 +512,58 @@ SELECT puuid, games AS "Partidas Jugadas", championName AS "Campeón", win_rate
   position
 FROM ({CHAMPION_POOL_SQL})
 """
+
+# The latest raw row of each player and match; ties go by the other columns in table order.
+_FETCH_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in RAW_COLUMNS if c not in ("puuid", "matchId", "ingested_at"))
+BRONZE_COMPACT_SQL = f"""
+SELECT {", ".join(RAW_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY puuid, matchId ORDER BY ingested_at DESC NULLS LAST, {_FETCH_ORDER}) AS n
+  FROM match_participants)
+WHERE n = 1
+"""
+
+# Ranked matches cleaned from the latest fetches, and stored ones that these lack.
+_FRESH_SILVER = SILVER_TRANSFORM_SQL.replace("match_participants", f"({BRONZE_COMPACT_SQL})")
+SILVER_REPAIR_SQL = f"""
+WITH fresh AS ({_FRESH_SILVER})
+SELECT * FROM fresh
+UNION ALL
+SELECT DISTINCT * FROM ranked_matches t
+WHERE NOT EXISTS (SELECT 1 FROM fresh s WHERE {_KEY_MATCH})
+"""
+
+# Share of the other players below, for each measure; percent_rank counts just that.
+PLAYER_STANDING_SQL = "SELECT puuid, games, " + ", ".join(
+    f"{m}, percent_rank() OVER (ORDER BY {m}) * 100 AS {m}_standing" for m in ("win_rate", "kda", "vision")
+) + f" FROM ({PLAYER_KPIS_SQL})"
+
+# Names by first appearance after another name.
+PROFILE_HISTORY_SQL = """
+WITH named AS (SELECT DISTINCT puuid, gameName, tagLine, fetched_at FROM accounts WHERE gameName IS NOT NULL),
+known AS (
+  SELECT *, row_number() OVER w AS n, lag(gameName) OVER w AS name_before, lag(tagLine) OVER w AS tag_before
+  FROM named WINDOW w AS (PARTITION BY puuid ORDER BY fetched_at, gameName, tagLine NULLS FIRST)
+), starts AS (
+  SELECT * FROM known
+  WHERE n = 1 OR gameName IS DISTINCT FROM name_before OR tagLine IS DISTINCT FROM tag_before
+)
+SELECT puuid, gameName, tagLine, fetched_at AS valid_from,
+  lead(fetched_at) OVER (PARTITION BY puuid ORDER BY n) AS valid_to
+FROM starts
+"""
+
+# Full lists without a match in common with the player's previous list.
+HISTORY_GAPS_SQL = """
+WITH lists AS (
+  SELECT puuid, fetched_at, list_filter(list_distinct(flatten(list(match_ids))), lambda x: x IS NOT NULL) AS ids
+  FROM match_id_lists WHERE match_ids IS NOT NULL GROUP BY ALL
+), known AS (
+  SELECT *, lag(fetched_at) OVER w AS gap_from, lag(ids) OVER w AS ids_before
+  FROM lists WINDOW w AS (PARTITION BY puuid ORDER BY fetched_at)
+)
+SELECT puuid, gap_from, fetched_at AS gap_to, len(ids)::INTEGER AS listed,
+  'lol/match/v5/matches/by-puuid/' || url_encode(puuid) || '/ids?start=' || len(ids) || '&count=20&endTime='
+    || floor(epoch(fetched_at))::BIGINT || coalesce('&startTime=' || floor(epoch(gap_from))::BIGINT, '') AS endpoint
+FROM known WHERE len(ids) >= 20 AND (gap_from IS NULL OR NOT list_has_any(ids, ids_before))
+"""

@@ -58,6 +58,11 @@ CASES = [
     ("player_kpis_stream", kpi_stream.player_kpis_stream_job, sql.PLAYER_KPIS_STREAM_SQL),
     ("player_economy", gold.player_economy_report, sql.PLAYER_ECONOMY_SQL),
     ("queue_mix", ingest.queue_mix_report, sql.QUEUE_MIX_SQL),
+    ("bronze_compact", ingest.bronze_compact_job, sql.BRONZE_COMPACT_SQL),
+    ("silver_repair", silver.silver_repair_job, sql.SILVER_REPAIR_SQL),
+    ("player_standing", gold.player_standing_report, sql.PLAYER_STANDING_SQL),
+    ("profile_history", gold.profile_history_report, sql.PROFILE_HISTORY_SQL),
+    ("history_gaps", ingest.history_gaps_report, sql.HISTORY_GAPS_SQL),
     ("champion_pool_display", gold.champion_pool_display_report, sql.CHAMPION_POOL_DISPLAY_SQL),
 ]
 
