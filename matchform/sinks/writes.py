@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.time import month_text
-from matchform.sources.paths import path_exists, rename
-from matchform.sources.tables import StoredTable, as_table, partition_columns, read_table
+from matchform.sources.paths import path_exists, rename, write_text
+from matchform.sources.tables import StoredTable, as_table, finish_file_swaps, partition_columns, read_table
 
 # Partition columns that follow from another column of a row: name -> (that column, expression).
 DERIVED_PARTITIONS = {"month": ("fecha_local", month_text)}
@@ -125,3 +125,22 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str | StoredTable, f
         rename(spark, path, previous)
     rename(spark, staging, path)
     return previous
+
+
+def replace_files(spark: SparkSession, df: DataFrame, path: str, old_files: list[str], fmt: str = "parquet") -> str:
+    """Put the rows of ``df`` in the place of some of a table's data files; all others stay as they are.
+
+    ``old_files`` are relative to ``path``.  The new files are written
+    completely beside the table, then a note settles the exchange.  If it stops
+    half-way, the next reader or writer of the table completes it.  Returns the
+    folder that keeps the old files.
+    """
+    path = path.rstrip("/")
+    columns = partition_columns(spark, path)
+    swap = f"{path}.__swaps/{uuid.uuid4().hex}"
+    writer = laid_out(df, columns).write.format(fmt).mode("error")
+    (writer.partitionBy(*columns) if columns else writer).save(f"{swap}.new")
+    write_text(spark, f"{swap}.note", "\n".join(old_files))
+    rename(spark, f"{swap}.note", f"{swap}.started")
+    finish_file_swaps(spark, path)
+    return f"{swap}.old"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +19,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _is_data(name: str) -> bool:
+    """Names that start with "_" or "." belong to the writers' own bookkeeping, except for partition folders."""
+    return not name.startswith(".") and (not name.startswith("_") or "=" in name)
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """Paths of the data files under ``path``, relative to it; nothing if it is missing."""
+    fs, root = _fs_and_path(spark, path)
+    folders = [("", root)] if fs.exists(root) else []
+    while folders:
+        prefix, folder = folders.pop()
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and _is_data(name):
+                folders.append((f"{prefix}{name}/", status.getPath()))
+            elif _is_data(name):
+                yield prefix + name
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether there is a data file at ``path`` or under it; a write that stopped early leaves a folder without any."""
+    return next(data_files(spark, path), None) is not None
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file into a folder that need not exist; nothing happens if it was moved before."""
+    fs, src = _fs_and_path(spark, source)
+    if fs.exists(src):
+        fs.mkdirs(_fs_and_path(spark, target)[1].getParent())
+        rename(spark, source, target)
+
+
+def relative_path(spark: SparkSession, uri: str, folder: str) -> str:
+    """The path of a file inside ``folder``, from its URI as Spark reports it."""
+    jvm = spark.sparkContext._jvm
+    fs, root = _fs_and_path(spark, folder)
+    path, top = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString(), fs.makeQualified(root).toString() + "/"
+    if not path.startswith(top):
+        raise ValueError(f"{path} is not in {top}")
+    return path.removeprefix(top)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder; fails when the store refuses."""
     fs, src = _fs_and_path(spark, source)

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from matchform.sources.paths import folder_names, matching_paths, path_exists, rename, table_location
+from matchform.sources.paths import (
+    data_files,
+    folder_names,
+    holds_data,
+    matching_paths,
+    move_file,
+    path_exists,
+    read_text,
+    rename,
+    table_location,
+)
 
 
 @dataclass(frozen=True)
@@ -28,9 +37,10 @@ class StoredTable:
     base: tuple[str, ...] = ()
 
     def folders(self, spark: SparkSession) -> list[str]:
-        """The existing folders (or files) holding the table's rows."""
+        """The folders (or files) holding the table's rows; a folder without data files has none."""
         finish_replacement(spark, self.path)
-        return [p for p in (*self.base, self.path) if path_exists(spark, p)]
+        finish_file_swaps(spark, self.path)
+        return [p for p in (*self.base, self.path) if holds_data(spark, p)]
 
     def exists(self, spark: SparkSession) -> bool:
         return bool(self.folders(spark))
@@ -57,6 +67,22 @@ def finish_replacement(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def finish_file_swaps(spark: SparkSession, path: str) -> None:
+    """Complete exchanges of single data files that were decided on but stopped half-way.
+
+    A note beside the table names the files that leave.  They are kept in a
+    folder next to the note, and those in its folder of new files come in.
+    """
+    path = path.rstrip("/")
+    for note in matching_paths(spark, f"{path}.__swaps/*.started"):
+        folder = note.removesuffix(".started")
+        for name in read_text(spark, note).splitlines():
+            move_file(spark, f"{path}/{name}", f"{folder}.old/{name}")
+        for name in list(data_files(spark, f"{folder}.new")):
+            move_file(spark, f"{folder}.new/{name}", f"{path}/{name}")
+        rename(spark, note, f"{folder}.done")
+
+
 def partition_columns(spark: SparkSession, table: str | StoredTable) -> list[str]:
     """The columns by whose values the table's files are laid out in folders, outermost first."""
     folders = as_table(table).folders(spark)
@@ -82,10 +108,9 @@ def read_table(
     reader = spark.read.format(fmt)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
-    if isinstance(path, StoredTable):
-        # A table with no existing folder reads its own path, which fails as a missing path.
-        return reader.load(path.folders(spark) or [path.path])
-    return reader.load(path)
+    # A table without data files reads its own path, which fails as a missing or empty one.
+    table = as_table(path)
+    return reader.load(table.folders(spark) or [table.path])
 
 
 def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,29 +118,17 @@ def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, table_location(root, name))
 
 
-def _is_missing_path(error: AnalysisException) -> bool:
-    condition = error.getCondition() if hasattr(error, "getCondition") else None
-    return condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(error)
-
-
 def read_or_empty(
     spark: SparkSession, path: str | StoredTable, schema: T.StructType, fmt: str = "parquet", merge_schema: bool = False
 ) -> DataFrame:
-    """Read a table, or an empty one with ``schema`` when the path does not exist.
+    """Read a table, or an empty one with ``schema`` when it has no data files yet.
 
-    Only a missing path counts as an empty table; any other read error is
-    raised, so a storage outage never looks like an empty table.
+    That is so before the first load and after a first load that stopped early.
+    Read errors are raised, so a storage outage never looks like an empty table.
     """
-    try:
-        df = read_table(spark, path, fmt, merge_schema)
-        df.schema  # resolve now so a missing path surfaces here
-        return df
-    except AnalysisException as error:
-        if _is_missing_path(error):
-            if finish_replacement(spark, as_table(path).path):
-                return read_table(spark, path, fmt, merge_schema)
-            return spark.createDataFrame([], schema)
-        raise
+    if as_table(path).exists(spark):
+        return read_table(spark, path, fmt, merge_schema)
+    return spark.createDataFrame([], schema)
 
 
 def union_batches(batches: list[DataFrame]) -> DataFrame:
