@@ -92,7 +92,8 @@ class WordEncoder:
         parts = []
         for word in words:
             stem = word.rstrip(TRAILING)
-            if stem[-1:].isalnum() and word[0] != "<" and "<|" not in word:
+            # A letter can end in a mark once it is small, as the dotted capital I does; marks and punctuation go together.
+            if stem.lower()[-1:].isalnum() and word[0] != "<" and "<|" not in word:
                 parts.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
             else:
                 parts.append((word, word, ""))

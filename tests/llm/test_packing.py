@@ -6,12 +6,15 @@ import os
 import zlib
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from matchform.llm.packing import WordEncoder, packed_documents, packing_patterns
 from tokenizers import Tokenizer
 
 from tests.llm.rows import no_documents, odd_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+PLAIN, WORDS = Tokenizer.from_file(FILE), WordEncoder(FILE)
 
 
 def test_word_by_word_equals_whole_texts(sf001):
@@ -24,6 +27,13 @@ def test_word_by_word_equals_whole_texts(sf001):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(FILE).encode(texts)] == expected
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(list("aIZ9İıßΣςé.,!'-_ \n") + ["\u0307", "\u0301", "ﬁ", "Ǆ", "中", "…"]), max_size=14).map("".join))
+def test_any_characters_give_the_ids_of_the_tokenizer(text):
+    expected = PLAIN.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == expected
+
+
 def test_patterns_hold_all_pieces_in_few_bins():
     rng = np.random.default_rng(2)
     for pieces in (0, 1, 30, 5000):
