@@ -11,10 +11,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchform.functions.time import month_text
-from matchform.sources.paths import path_exists, rename, write_text
-from matchform.sources.tables import StoredTable, as_table, finish_file_swaps, partition_columns, read_table
+from matchform.sources.paths import matching_paths, path_exists, rename, write_text
+from matchform.sources.tables import (
+    StoredTable,
+    as_table,
+    finish_file_swaps,
+    partition_columns,
+    read_table,
+    schema_folder,
+    stored_schema,
+)
 
 # Partition columns that follow from another column of a row: name -> (that column, expression).
 DERIVED_PARTITIONS = {"month": ("fecha_local", month_text)}
@@ -84,9 +93,27 @@ def laid_out(df: DataFrame, columns: list[str]) -> DataFrame:
     return df
 
 
+def note_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Note the columns of a table beside its files, as a new version if they changed."""
+    if stored_schema(spark, path) != schema:
+        folder = schema_folder(path)
+        number = len(matching_paths(spark, f"{folder}/*.json"))
+        write_text(spark, f"{folder}/{number:08}.part", schema.json())
+        rename(spark, f"{folder}/{number:08}.part", f"{folder}/{number:08}.json")
+
+
+def _with_new_columns(schema: T.StructType, batch: T.StructType) -> T.StructType:
+    known = set(schema.names)
+    return T.StructType([*schema.fields, *(T.StructField(f.name, f.dataType) for f in batch.fields if f.name not in known)])
+
+
 def append_rows(spark: SparkSession, df: DataFrame, table: StoredTable, fmt: str = "parquet") -> None:
     """Add files to the table's own folder in the table's partition layout, without which they could not be read."""
     columns = partition_columns(spark, table)
+    noted = stored_schema(spark, table)
+    if noted:
+        # Noted first: a column without values does no harm, values without a column would be lost to readers.
+        note_schema(spark, table.path, _with_new_columns(noted, df.schema))
     writer = laid_out(df, columns).write.format(fmt).mode("append")
     (writer.partitionBy(*columns) if columns else writer).save(table.path)
 
@@ -95,12 +122,16 @@ def append_merging_schema(spark: SparkSession, df: DataFrame, path: str | Stored
     """Append a batch; new columns join the table and older rows read them as null.
 
     The batch is cast to the table's existing column types first, because a
-    merged read fails on conflicting types (e.g. bigint against int).
+    merged read fails on conflicting types (e.g. bigint against int).  The first
+    append reads the types from all files and notes them, later ones open none.
+    Files that something else adds to the table must keep to the noted columns.
     """
     table = as_table(path)
     if table.exists(spark):
         existing = read_table(spark, table, fmt, merge_schema=True).schema
         df = conform_to(df, existing)
+        if not table.base:
+            note_schema(spark, table.path, existing)
     append_rows(spark, df, table, fmt)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,13 +102,29 @@ def as_table(table: str | StoredTable) -> StoredTable:
     return table if isinstance(table, StoredTable) else StoredTable(table)
 
 
+def schema_folder(path: str) -> str:
+    """Where a table keeps its schema; Spark's readers skip names with an underscore in front."""
+    return f"{path.rstrip('/')}/_schema"
+
+
+def stored_schema(spark: SparkSession, table: str | StoredTable) -> T.StructType | None:
+    """The columns of all files of a table, as the last append noted them; None if there is no note."""
+    table = as_table(table)
+    notes = [] if table.base else matching_paths(spark, f"{schema_folder(table.path)}/*.json")
+    return T.StructType.fromJson(json.loads(read_text(spark, notes[-1]))) if notes else None
+
+
 def read_table(
     spark: SparkSession, path: str | StoredTable, fmt: str = "parquet", merge_schema: bool = False
 ) -> DataFrame:
-    """Read a stored table.  ``merge_schema`` unions the columns of all files."""
+    """Read a stored table.  ``merge_schema`` unions the columns of all files.
+
+    A table that notes its schema gives them without opening the files.
+    """
     reader = spark.read.format(fmt)
     if merge_schema:
-        reader = reader.option("mergeSchema", "true")
+        schema = stored_schema(spark, path)
+        reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
     # A table without data files reads its own path, which fails as a missing or empty one.
     table = as_table(path)
     return reader.load(table.folders(spark) or [table.path])
