@@ -109,7 +109,8 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", range
     Ids are cut into ranges of about equal numbers of rows, four for each
     shuffle partition unless ``ranges`` says otherwise, so that no task sorts
     more than its ranges.  Only the first row of each range is fetched from
-    elsewhere.  Ids must be unique and not null.
+    elsewhere.  Rows with equal ids follow each other in the order of
+    ``columns``.  Ids must not be null.
     """
     spark = docs.sparkSession
     ranges = ranges or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -124,9 +125,12 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", range
         F.col(id_col).alias("_head"), *[F.col(c).alias(f"_head_{c}") for c in columns]
     )
     asked = spark.createDataFrame(list(above.items()) or [], "_top long, _range long")
-    heads = heads.join(F.broadcast(asked), F.col("_head") == F.col("_top")).drop("_head", "_top")
+    heads = heads.join(F.broadcast(asked), F.col("_head") == F.col("_top")).drop("_top")
+    # Several rows can have the largest id of a range: the first of them is the next one.
+    heads = heads.withColumn("_nth", F.row_number().over(Window.partitionBy("_range").orderBy("_head", *heads.columns[1:-1])))
+    heads = heads.where("_nth = 1").drop("_head", "_nth")
 
-    down = Window.partitionBy("_range").orderBy(F.desc(id_col))
+    down = Window.partitionBy("_range").orderBy(F.desc(id_col), *columns)
     led = ranged.select("*", F.lead(F.struct(*columns)).over(down).alias("_next"))
     joined = led.join(heads.withColumn("_range", F.col("_range").cast("int")), "_range", "left")
     follows = [
