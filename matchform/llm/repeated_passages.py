@@ -7,13 +7,15 @@ tree over the shingle hashes, and only the nodes long enough to hold a passage
 are kept, about one for every 25 words.  Two passages of similarity s share
 their smallest shingle under a share s of the orders.
 
-Windows of all texts are filed by smallest shingle.  Two texts that meet under
-enough orders are compared, and the limits and similarity of their passages
-found.  A text is first compared only with the first document of each of its
-windows, so a passage in very many documents costs one row for each.  Windows
-that no found passage holds are then searched among ever more of the earlier
-documents, until none is left: a first document that has only a short part of
-the passage, or too different a variant, hides no later one.
+Windows of all texts are filed by smallest shingle, and a text is compared with
+the first document of each of its windows if they meet under enough orders.  So
+a passage in very many documents costs one row for each.
+
+That first document may have only a short part of the passage, or too different
+a variant, and hide a later one that has it all.  Windows that no found passage
+holds are therefore filed again, by every stretch of them that is long enough:
+under one half of the stretch, word for word, with the shingle at its other end.
+Texts that share less than a passage don't meet there, however many they are.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.corpus import documents, settled
@@ -34,8 +36,6 @@ SIMILARITY = 0.8
 # Random orders of the shingles, and how many must agree on a passage.
 ORDERS = 4
 AGREEING = 2
-# Each search takes this many times as many documents of a window as the one before.
-GROWTH = 16
 # So few pairs of documents go to every task, and only the texts that they name are moved.
 FEW_PAIRS = 200_000
 LENGTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
@@ -112,6 +112,22 @@ def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.mapInPandas(windows, "smallest long, doc long, order byte, at int")
 
 
+def stretch_marks(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Two hashes for each stretch of ``LENGTH`` shingles that holds one of ``places``: a half and the other half's far end."""
+    count, half = len(hashes) - LENGTH + 1, LENGTH // 2
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    # A stretch starts at most LENGTH - 1 before a place that it holds.
+    opened = np.bincount(np.clip(places - LENGTH + 1, 0, count), minlength=count + 1)
+    closed = np.bincount(np.clip(places + 1, 0, count), minlength=count + 1)
+    starts = np.flatnonzero(np.cumsum(opened - closed)[:count])
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * (hashes >> np.uint64(32) | np.uint64(1)))])
+    middle, end = starts + half, starts + LENGTH
+    left = (total[middle] - total[starts]) * _KEYS[1, 0] ^ hashes[end - 1]
+    right = (total[end] - total[middle]) * _KEYS[2, 0] ^ hashes[starts]
+    return np.unique(np.concatenate([left, right]))
+
+
 def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
     left, right = np.unique(left), np.unique(right)
     common = len(np.intersect1d(left, right, assume_unique=True))
@@ -186,6 +202,30 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInPandas(compare, "doc long, start int, end int, holder long, begin int, similarity double")
 
 
+def _met(filed: DataFrame, mark: str) -> DataFrame:
+    """The rows of ``filed`` whose ``mark`` several documents have, with the ``holder``, the first of these."""
+    groups = filed.groupBy(mark).agg(F.min("doc").alias("holder"), F.max("doc").alias("latest"))
+    return filed.join(groups.where("holder < latest").drop("latest"), mark)
+
+
+def _hidden_pairs(shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Further pairs to compare: texts that meet in a stretch around windows that no passage of ``found`` holds."""
+    spans = found.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    held = F.exists("spans", lambda span: F.col("at").between(span["start"], span["end"] - SHINGLE_WORDS + 1))
+    open_ = shared.where("holder < doc").join(spans, "doc", "left").where(~F.coalesce(held, F.lit(False)))
+    # Documents whose own windows are held can still be the first to have another's passage.
+    around = shared.join(open_.select("smallest").distinct(), "smallest", "left_semi")
+    places = around.groupBy(F.col("doc").alias("id")).agg(F.collect_set("at").alias("places"))
+
+    def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, places, text in batch.itertuples(index=False):
+                yield pd.DataFrame({"doc": doc, "mark": stretch_marks(shingle_hashes(text), places).view(np.int64)})
+
+    filed = settled(places.join(texts, "id").select("id", "places", "text").mapInPandas(marks, "doc long, mark long"))
+    return _met(filed, "mark").where("holder < doc").select("doc", "holder").distinct()
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each passage that an earlier document has too, with its place there.
 
@@ -197,41 +237,20 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     and between rows of the same id do not count.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    group = Window.partitionBy("smallest")
-    # `earlier`: how many documents before this one have a window with the same smallest shingle.
-    filed = passage_windows(docs, id_col, text_col).withColumns(
-        {"earlier": F.dense_rank().over(group.orderBy("doc")) - 1, "latest": F.max("doc").over(group)}
+    shared = settled(_met(settled(passage_windows(docs, id_col, text_col)), "smallest"))
+    pairs = (
+        shared.where("holder < doc")
+        .groupBy("doc", "holder")
+        .agg(F.expr("bit_or(shiftleft(1, `order`))").alias("orders"))
+        .where(F.bit_count("orders") >= AGREEING)
+        .drop("orders")
     )
-    shared = settled(filed.where("earlier > 0 or doc < latest").drop("latest"))
-    holders = shared.select("smallest", F.col("doc").alias("holder"), F.col("earlier").alias("number")).distinct()
-
-    searched, upto = shared.where("earlier > 0"), 1
-    done, passages = None, None
-    while True:
-        pairs = (
-            searched.join(holders.where(F.col("number") < upto), "smallest")
-            .where("holder < doc")
-            .groupBy("doc", "holder")
-            .agg(F.expr("bit_or(shiftleft(1, `order`))").alias("orders"))
-            .where(F.bit_count("orders") >= AGREEING)
-            .drop("orders")
-        )
-        pairs = settled(pairs if done is None else pairs.join(done, ["doc", "holder"], "left_anti"))
-        done = pairs if done is None else done.unionByName(pairs)
-        found = settled(_compared(pairs, texts))
-        passages = found if passages is None else passages.unionByName(found)
-
-        spans = found.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        held = F.exists("spans", lambda span: F.col("at").between(span["start"], span["end"] - SHINGLE_WORDS + 1))
-        left = searched.join(spans, "doc", "left").where(~F.coalesce(held, F.lit(False))).drop("spans")
-        # Windows that have met all earlier documents still count for those that other windows of the text will meet.
-        more = left.groupBy("doc").agg(F.max("earlier").alias("most")).where(F.col("most") > upto)
-        searched = settled(left.join(more.select("doc"), "doc", "left_semi"))
-        if searched.isEmpty():
-            break
-        upto *= GROWTH
-
-    # A search among several documents can find a passage in more than one: the first of them stays.
+    pairs = settled(pairs)
+    found = settled(_compared(pairs, texts))
+    hidden = settled(_hidden_pairs(shared, found, texts).join(pairs, ["doc", "holder"], "left_anti"))
+    passages = found.unionByName(settled(_compared(hidden, texts)))
+
+    # A passage can be found in more than one earlier document: the first of them stays.
     places = passages.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "holder")).alias("places"))
     first = ~F.exists(
         "places",

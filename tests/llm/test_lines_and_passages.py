@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from matchform.llm import repeated_passages as passages
 from matchform.llm.edit_fingerprints import edit_fingerprints_report, likeness, order_minhash
 from matchform.llm.repeated_lines import without_repeated_lines
 from matchform.llm.repeated_passages import LENGTH, compact_windows, repeated_passages
@@ -97,6 +98,19 @@ def test_earlier_variants_do_not_hide_a_passage(spark):
     assert exact == {(3 * n + 2, 3 * n + 1) for n in range(40)}
 
 
+def test_texts_that_share_less_than_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+    plain = passages._compared
+    monkeypatch.setattr(passages, "_compared", lambda pairs, texts: compared.append(pairs.count()) or plain(pairs, texts))
+    footer, whole = prose(900, 40), prose(901, 51)
+    rows = [(i, f"{prose(1000 + i, 60)} {footer}") for i in range(150)]
+    # Two later documents go on alike after the common text.
+    rows += [(i, f"{prose(1000 + i, 60)} {footer} {whole[:120]} {prose(2000 + i, 30)}") for i in (150, 151)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found} == {(151, 150)}
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_equal_texts_have_equal_fingerprints_and_edits_show(spark):
     text = prose(7, 400)
     words = text.split()
