@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.corpus import documents, settled
@@ -44,7 +44,8 @@ _KEYS = np.random.default_rng(23).integers(1 << 62, size=(ORDERS, 2), dtype=np.u
 
 def shingle_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash for each run of five words; ASCII letters are lower-cased."""
-    words = np.array([xxhash.xxh3_64_intdigest(word) for word in (text or "").encode().lower().split()], np.uint64)
+    digests = b"".join(map(xxhash.xxh3_64_digest, (text or "").encode().lower().split()))
+    words = np.frombuffer(digests, ">u8").astype(np.uint64)
     count = len(words) - SHINGLE_WORDS + 1
     if count < 1:
         return np.zeros(0, np.uint64)
@@ -210,11 +211,21 @@ def _met(filed: DataFrame, mark: str) -> DataFrame:
 
 def _hidden_pairs(shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """Further pairs to compare: texts that meet in a stretch around windows that no passage of ``found`` holds."""
-    spans = found.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    held = F.exists("spans", lambda span: F.col("at").between(span["start"], span["end"] - SHINGLE_WORDS + 1))
-    open_ = shared.where("holder < doc").join(spans, "doc", "left").where(~F.coalesce(held, F.lit(False)))
+    span = F.struct("start", (F.col("end") - SHINGLE_WORDS + 1).alias("end"), (F.col("similarity") == 1).alias("equal"))
+    spans = found.groupBy("doc").agg(F.collect_set(span).alias("spans"))
+    # A passage leaves windows under several orders close to each other; one alone comes from a shorter text.
+    near = Window.partitionBy("doc").orderBy("at").rangeBetween(1 - LENGTH, LENGTH - 1)
+    several = shared.withColumn("several", F.min("order").over(near) < F.max("order").over(near)).where("several")
+    # Around a window deep inside an exact repeat, a document is no different from the first one, which stays.
+    held = F.exists("spans", lambda span: F.col("at").between(span["start"], span["end"]))
+    deep = F.exists("spans", lambda span: span["equal"] & F.col("at").between(span["start"] + LENGTH, span["end"] - LENGTH))
+    known = several.join(spans, "doc", "left").select(
+        "smallest", "doc", "holder", "at", F.coalesce(held, F.lit(False)).alias("held"), F.coalesce(deep, F.lit(False)).alias("deep")
+    )
+    known = settled(known.where("not deep"))
+    open_ = known.where("holder < doc and not held")
     # Documents whose own windows are held can still be the first to have another's passage.
-    around = shared.join(open_.select("smallest").distinct(), "smallest", "left_semi")
+    around = known.join(open_.select("smallest").distinct(), "smallest", "left_semi")
     places = around.groupBy(F.col("doc").alias("id")).agg(F.collect_set("at").alias("places"))
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
