@@ -33,11 +33,13 @@ TABLES = 6
 PROBES = 20
 ROTATIONS = 3
 SEED = 11
-# Vectors of a bucket that are compared at once.
+# Vectors of a bucket that are compared at once, and of those compared with every query.
 PART_ROWS = 20_000
-# Greatest length in a band against the smallest, and up to how many vectors it is compared whole.
+WHOLE_PART_ROWS = 2_000
+# Greatest length in a band against the smallest, and up to how many vectors it is compared whole:
+# with fewer, a query's buckets would hardly hold as many as it has neighbours.
 BAND = 1.1
-WHOLE_ROWS = 2_000
+WHOLE_ROWS = 200
 # The cell of all vectors that are compared with every query, and the band of these.
 WHOLE = -1
 
@@ -97,7 +99,7 @@ def _search(base: DataFrame, queries: DataFrame, count: int, bands: list[int]) -
         filed = filed.unionByName(_filed(base.where(F.col("band") != WHOLE), 1))
         asked = asked.unionByName(_filed(queries, PROBES, bands))
     sizes = filed.groupBy("cell").count().collect()  # at most one row per band, table and signed axis
-    rows = [(row["cell"], -(-row["count"] // (WHOLE_ROWS if row["cell"] == WHOLE else PART_ROWS))) for row in sizes]
+    rows = [(row["cell"], -(-row["count"] // (WHOLE_PART_ROWS if row["cell"] == WHOLE else PART_ROWS))) for row in sizes]
     parts = queries.sparkSession.createDataFrame(rows, "cell long, parts long")
     asked = asked.join(F.broadcast(parts), "cell").select(
         "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "vec_id", "vector"
