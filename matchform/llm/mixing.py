@@ -236,5 +236,8 @@ def mixed_documents(docs: DataFrame, seed: int = SEED, text_col: str = "text", *
 
 
 def source_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What a mix of 150% of the corpus, weighted 5, 2, 1 by source, takes of every document."""
-    return mix_sources(documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
+    """What a mix of 150% of the corpus, weighted 5, 2, 1 by source, draws of every document, and into which ``shards``."""
+    drawn = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copy: total + copy["words"])
+    return mix_sources(documents(spark, tables_dir)).select(
+        "doc_id", "size", "source_size", "target", drawn.alias("taken"), F.col("copies.shard").alias("shards")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from matchform.llm.mixing import capped_targets, mix_sources, mixed_documents, split_quotas
+from matchform.llm.mixing import capped_targets, mix_sources, mixed_documents, source_mix_report, split_quotas
 
 from tests.llm.rows import no_documents, odd_documents, prose
 
@@ -45,3 +45,12 @@ def test_odd_rows(spark):
     assert mixed_documents(docs).columns == docs.columns
     assert mixed_documents(docs).count() > 0
     assert mix_sources(no_documents(spark)).count() == mixed_documents(no_documents(spark)).count() == 0
+
+
+def test_the_report_counts_what_is_drawn(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = source_mix_report(spark, folder).collect()
+    mixed = mix_sources(spark.read.parquet(f"{folder}/documents.parquet")).collect()
+    assert {r["doc_id"]: r["taken"] for r in rows} == {r["doc_id"]: r["taken"] for r in mixed}
+    assert all(len(r["shards"]) <= 2 and bool(r["shards"]) == (r["taken"] > 0) for r in rows)
+    assert len({shard for r in rows for shard in r["shards"]}) > 32
