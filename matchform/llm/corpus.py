@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.session import checkpoint_root
@@ -20,3 +22,14 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, where any executor can reread it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps whose results are settled.
+
+    It does so once the driver has collected the step's objects as garbage.  With
+    little memory in use that can come after the job, whose steps would then
+    hold disk space all together.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

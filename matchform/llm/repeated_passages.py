@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.llm.corpus import documents, settled
+from matchform.llm.corpus import documents, release_shuffles, settled
 
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
@@ -90,13 +90,16 @@ def compact_windows(values: np.ndarray) -> list[tuple[int, int, int]]:
 
 
 def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Compact windows of all texts: ``smallest`` shingle, ``doc``, number of the ``order`` and ``at``, the shingle's place."""
+    """Compact windows of all texts: ``smallest`` shingle, ``doc``, number of the ``order`` and ``at``, the shingle's place.
+
+    They are stored as lists by text, which take a quarter of the room of single rows.
+    """
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
+            rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
-                hashes = shingle_hashes(text)
+                hashes, parts = shingle_hashes(text), []
                 if len(hashes) < LENGTH:
                     continue
                 for order, (mask, factor) in enumerate(_KEYS):
@@ -104,13 +107,13 @@ def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     values ^= values >> np.uint64(32)
                     found = np.array(compact_windows(values), np.int64)
                     smallest = values[found[:, 1]].view(np.int64)
-                    parts.append((smallest, np.full(len(found), doc), np.full(len(found), order), found[:, 1]))
-            if parts:
-                columns = map(np.concatenate, zip(*parts))
-                yield pd.DataFrame(dict(zip(("smallest", "doc", "order", "at"), columns)))
+                    parts.append((smallest, np.full(len(found), order, np.int8), found[:, 1].astype(np.int32)))
+                rows.append((doc, *map(np.concatenate, zip(*parts))))
+            yield pd.DataFrame(rows, columns=["doc", "smallest", "order", "at"])
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(windows, "smallest long, doc long, order byte, at int")
+    lists = settled(rows.mapInPandas(windows, "doc long, smallest array<long>, order array<byte>, at array<int>"))
+    return lists.select("doc", F.inline(F.arrays_zip("smallest", "order", "at")))
 
 
 def stretch_marks(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -230,11 +233,12 @@ def _hidden_pairs(shared: DataFrame, found: DataFrame, texts: DataFrame) -> Data
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, places, text in batch.itertuples(index=False):
-                yield pd.DataFrame({"doc": doc, "mark": stretch_marks(shingle_hashes(text), places).view(np.int64)})
+            found = [stretch_marks(shingle_hashes(text), at).view(np.int64) for at, text in zip(batch["places"], batch["text"])]
+            yield pd.DataFrame({"doc": batch["id"], "marks": found})
 
-    filed = settled(places.join(texts, "id").select("id", "places", "text").mapInPandas(marks, "doc long, mark long"))
-    return _met(filed, "mark").where("holder < doc").select("doc", "holder").distinct()
+    filed = settled(places.join(texts, "id").select("id", "places", "text").mapInPandas(marks, "doc long, marks array<long>"))
+    release_shuffles(filed.sparkSession)
+    return _met(filed.select("doc", F.explode("marks").alias("mark")), "mark").where("holder < doc").select("doc", "holder").distinct()
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -248,7 +252,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     and between rows of the same id do not count.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    shared = settled(_met(settled(passage_windows(docs, id_col, text_col)), "smallest"))
+    shared = settled(_met(passage_windows(docs, id_col, text_col), "smallest"))
+    release_shuffles(docs.sparkSession)
     pairs = (
         shared.where("holder < doc")
         .groupBy("doc", "holder")
@@ -258,8 +263,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
     pairs = settled(pairs)
     found = settled(_compared(pairs, texts))
+    release_shuffles(docs.sparkSession)
     hidden = settled(_hidden_pairs(shared, found, texts).join(pairs, ["doc", "holder"], "left_anti"))
+    release_shuffles(docs.sparkSession)
     passages = found.unionByName(settled(_compared(hidden, texts)))
+    release_shuffles(docs.sparkSession)
 
     # A passage can be found in more than one earlier document: the first of them stays.
     places = passages.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "holder")).alias("places"))

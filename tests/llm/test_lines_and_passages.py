@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import re
+import time
 
 import numpy as np
 from matchform.llm import repeated_passages as passages
@@ -111,6 +113,22 @@ def test_texts_that_share_less_than_a_passage_are_not_compared_in_pairs(spark, m
     assert sum(compared) < 2 * len(rows)
 
 
+def test_finished_steps_leave_no_shuffle_files(spark):
+    def held():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = re.findall(r"shuffle_(\d+)_", files.mkString(" "))
+        return {int(name) for name in names}
+
+    before = held()
+    rows = [(i, f"{prose(i, 60)} {prose(500 + i % 7, 60)}") for i in range(40)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    until = time.monotonic() + 20
+    while held() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not held() - before
+    assert {r["doc_id"] for r in found.collect()} == set(range(7, 40))
+
+
 def test_equal_texts_have_equal_fingerprints_and_edits_show(spark):
     text = prose(7, 400)
     words = text.split()
