@@ -12,6 +12,8 @@ calls.
 
 from __future__ import annotations
 
+import heapq
+import math
 import sys
 import time
 from datetime import datetime, timezone
@@ -19,7 +21,8 @@ from email.utils import parsedate_to_datetime
 from http.client import HTTPException
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from urllib.parse import urlencode
 
 import pandas as pd
@@ -70,18 +73,51 @@ def urllib_transport(url: str, headers: dict, timeout: float) -> tuple:
         return failure.code, body, seconds_to_wait(retry_after)
 
 
-def _fetch_one(url: str, transport: Transport, headers: dict, timeout: float, max_attempts: int, backoff: float):
-    attempt = 0
+def _answers(
+    requests: Iterable[tuple],
+    transport: Transport,
+    headers: dict,
+    timeout: float,
+    max_attempts: int,
+    backoff: float,
+    min_interval: float = 0.0,
+) -> Iterator[tuple]:
+    """(key, url, attempt, status, body, error) of the last attempt for each (key, url), in the order they end.
+
+    While a failed request waits for its next attempt, others are sent.  Only a
+    server that limits the rate or names a time to wait holds up all of them.
+    """
+    requests, last, number = iter(requests), -math.inf, 0
+    waiting: list[tuple] = []  # a heap: when to send again, number of the call, key, url, attempts so far
     while True:
-        attempt += 1
+        if waiting and waiting[0][0] <= time.monotonic():
+            key, url, attempt = heapq.heappop(waiting)[2:]
+        elif request := next(requests, None):
+            (key, url), attempt = request, 0
+        elif waiting:
+            time.sleep(max(0.0, waiting[0][0] - time.monotonic()))
+            continue
+        else:
+            return
+        time.sleep(max(0.0, min_interval - (time.monotonic() - last)))
+        last, number, attempt = time.monotonic(), number + 1, attempt + 1
         try:
             status, body, retry_after = transport(url, headers, timeout)
             error = None
         except FAILURES as failure:  # no connection, a timeout, an answer that breaks off or makes no sense
             status, body, retry_after, error = None, None, None, f"{type(failure).__name__}: {failure}"
         if not retryable(status) or attempt >= max_attempts:
-            return attempt, status, body, error
-        time.sleep(min(MAX_WAIT_SECONDS, retry_after if retry_after is not None else backoff * (2 ** (attempt - 1))))
+            yield key, url, attempt, status, body, error
+            continue
+        pause = min(MAX_WAIT_SECONDS, retry_after if retry_after is not None else backoff * (2 ** (attempt - 1)))
+        heapq.heappush(waiting, (time.monotonic() + pause, number, key, url, attempt))
+        if status == 429 or retry_after is not None:
+            time.sleep(pause)
+
+
+def _fetch_one(url: str, transport: Transport, headers: dict, timeout: float, max_attempts: int, backoff: float):
+    """(attempt, status, body, error) of the last attempt for a single URL."""
+    return next(_answers([(None, url)], transport, headers, timeout, max_attempts, backoff))[2:]
 
 
 def fetch_partition(
@@ -99,18 +135,11 @@ def fetch_partition(
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = 0.0
-        groups = (batch.iloc[at : at + GROUP_ROWS] for batch in batches for at in range(0, len(batch), GROUP_ROWS))
-        for batch in groups:
-            out = []
-            for key, url in zip(batch["request_key"], batch["url"]):
-                wait = min_interval - (time.monotonic() - last)
-                if wait > 0:
-                    time.sleep(wait)
-                last = time.monotonic()
-                attempt, status, body, error = _fetch_one(url, transport, headers, timeout, max_attempts, backoff)
-                out.append((key, url, attempt, status, body, error, pd.Timestamp.now(tz="UTC")))
-            frame = pd.DataFrame(out, columns=["request_key", "url", "attempt", "status", "body", "error", "fetched_at"])
+        requests = (request for batch in batches for request in zip(batch["request_key"], batch["url"]))
+        answers = _answers(requests, transport, headers, timeout, max_attempts, backoff, min_interval)
+        rows = ((*answer, pd.Timestamp.now(tz="UTC")) for answer in answers)
+        while group := list(islice(rows, GROUP_ROWS)):
+            frame = pd.DataFrame(group, columns=["request_key", "url", "attempt", "status", "body", "error", "fetched_at"])
             frame["attempt"] = frame["attempt"].astype("int32")
             frame["status"] = frame["status"].astype("Int32")
             yield frame

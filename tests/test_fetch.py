@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+import pandas as pd
 import pytest
 
 from matchform.operators.documents import response_decode
@@ -54,3 +57,32 @@ def test_replayed_fetch(spark, requests):
     outcomes = dict(zip(got["url"], decoded["outcome"]))
     assert outcomes == {"u/ok": "ok", "u/bad": "bad_json", "u/forbidden": "http_error", "u/busy": "ok",
                         "u/down": "transport_error"}
+
+
+def test_requests_do_not_wait_for_the_repeats_of_others():
+    calls = []
+
+    def transport(url, headers, timeout):
+        calls.append(url)
+        raise OSError("no connection")
+
+    batch = pd.DataFrame({"request_key": range(120), "url": [f"u/{n}" for n in range(120)]})
+    began = time.monotonic()
+    frames = list(fetch.fetch_partition(transport, {}, max_attempts=2, backoff=0.3)(iter([batch])))
+    assert time.monotonic() - began < 5  # one after the other, the pauses alone take 36 seconds
+    got = pd.concat(frames)
+    assert sorted(got["url"]) == sorted(batch["url"]) and set(got["attempt"]) == {2}
+    assert len(calls) == 240 and max(map(len, frames)) <= fetch.GROUP_ROWS
+
+
+def test_a_rate_limit_holds_up_all_requests_of_a_task():
+    sent = []
+
+    def transport(url, headers, timeout):
+        sent.append((url, time.monotonic()))
+        return (429, None, 0.4) if len(sent) == 1 else (200, "{}", None)
+
+    batch = pd.DataFrame({"request_key": ["1", "2"], "url": ["u/1", "u/2"]})
+    got = pd.concat(fetch.fetch_partition(transport, {})(iter([batch])))
+    assert [url for url, _ in sent] == ["u/1", "u/1", "u/2"] and sent[1][1] - sent[0][1] >= 0.4
+    assert dict(zip(got["url"], got["attempt"])) == {"u/1": 2, "u/2": 1}
