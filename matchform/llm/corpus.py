@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,4 +33,6 @@ def release_shuffles(spark: SparkSession) -> None:
     hold disk space all together.
     """
     gc.collect()
+    # The JVM hears of objects that Python dropped up to a second later, and keeps them until then.
+    time.sleep(1.5)
     spark.sparkContext._jvm.System.gc()
