@@ -22,7 +22,8 @@ from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ CLASS_TOKENS = 8
 GAP = 5e-4
 # Ranges into which the pieces of one class are dealt for ranking.
 RANK_BUCKETS = 512
-CACHED_WORDS = 250_000
+# A task keeps the token ids of words with this many characters in all, and splits about this many bytes of texts at once.
+CACHED_CHARACTERS = 2_000_000
+TEXT_BYTES = 500_000
 TRAILING = "!#$%&*+,-./:;<=>?@\\^_`|~"
 
 
@@ -80,6 +83,7 @@ class WordEncoder:
         self.letters = LetterEncoder(self.tokenizer.get_vocab())
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
+        self.characters = 0
 
     def _learn(self, words: set[str]) -> None:
         """Put ``words`` into the table.
@@ -108,20 +112,50 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed little-endian 32-bit ids of each text."""
-        for known in (self.words, self.stems):
-            if len(known) > CACHED_WORDS:
-                known.clear()
+        if self.characters > CACHED_CHARACTERS:
+            self.words.clear()
+            self.stems.clear()
+            self.characters = 0
         split = [text.replace("\n", " ").split(" ") for text in texts]
         self.words[""] = b""
-        self._learn(set().union(*split).difference(self.words))
+        new = set().union(*split).difference(self.words)
+        self.characters += sum(map(len, new))
+        self._learn(new)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_file: str) -> WordEncoder:
+    # Spark runs a task on every core already; more threads would only hold more memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer_file)
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], tokenizer_file: str, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of the token ids of ``_text`` for batches of ``_id`` and ``_text``.
+
+    A batch is taken up in parts of about ``TEXT_BYTES``, since split texts need many times the memory of whole ones.
+    """
+    encoder, end = _encoder(tokenizer_file), np.array([END_ID], "<u4").tobytes()
+    for batch in batches:
+        keys, texts = batch.column("_id"), batch.column("_text")
+        part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // TEXT_BYTES
+        firsts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for first, after in zip(firsts, [*firsts[1:], len(batch)]):
+            rows = []
+            some = texts.slice(first, after - first).to_pylist()
+            for row, ids in enumerate(encoder.encode([text or "" for text in some]), first):
+                ids += end
+                for at in range(0, len(ids), 4 * capacity):
+                    piece = ids[at : at + 4 * capacity]
+                    rows.append((row, at // 4, len(piece) // 4, len(ids) // 4, piece))
+            at_row, *columns = zip(*rows)
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [keys.take(pa.array(at_row)), *map(pa.array, columns, kinds)], ["_id", "start", "length", "doc_tokens", "ids"]
+            )
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -132,25 +166,13 @@ def token_pieces(
     null or empty text is one piece holding the end id.  ``tokenizer_file``
     is read on the executors.
     """
-    end = np.array([END_ID], "<u4").tobytes()
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer_file)
-        for batch in batches:
-            for first in range(0, len(batch), 1024):
-                part = batch.iloc[first : first + 1024]
-                rows = []
-                for key, ids in zip(part["_id"], encoder.encode([text or "" for text in part["_text"]])):
-                    ids += end
-                    rows += [
-                        (key, at // 4, len(ids[at : at + 4 * capacity]) // 4, len(ids) // 4, ids[at : at + 4 * capacity])
-                        for at in range(0, len(ids), 4 * capacity)
-                    ]
-                yield pd.DataFrame(rows, columns=["_id", "start", "length", "doc_tokens", "ids"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut_texts(batches, tokenizer_file, capacity)
 
     kind = docs.schema[id_col].dataType.simpleString()
     inputs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    pieces = inputs.mapInPandas(cut, f"_id {kind}, start long, length long, doc_tokens long, ids binary")
+    pieces = inputs.mapInArrow(cut, f"_id {kind}, start long, length long, doc_tokens long, ids binary")
     return pieces.withColumnRenamed("_id", id_col)
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from matchform.llm.packing import WordEncoder, packed_documents, packing_patterns
+from matchform.llm.packing import CACHED_CHARACTERS, WordEncoder, cut_texts, packed_documents, packing_patterns
 from tokenizers import Tokenizer
 
 from tests.llm.rows import no_documents, odd_documents
@@ -34,6 +36,28 @@ def test_any_characters_give_the_ids_of_the_tokenizer(text):
     assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == expected
 
 
+def test_a_batch_of_long_texts_is_never_split_as_a_whole():
+    texts = [f"{number} " + "some words " * 2500 for number in range(100)]
+    batch = pa.RecordBatch.from_pydict({"_id": list(range(100)), "_text": texts})
+    list(cut_texts(iter([batch.slice(0, 1)]), FILE, 2048))  # loads the tokenizer
+    tracemalloc.start()
+    tokens = {}
+    for part in cut_texts(iter([batch]), FILE, 2048):
+        for row in part.to_pylist():
+            tokens[row["_id"]] = tokens.get(row["_id"], 0) + row["length"]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tokens == {number: len(PLAIN.encode(text).ids) + 1 for number, text in enumerate(texts)}
+    assert peak < 15e6  # the words of all texts take 30 MB
+
+
+def test_known_words_are_bounded_by_their_length():
+    encoder = WordEncoder(FILE)
+    for number in range(5):
+        encoder.encode([str(number) + "ab" * (CACHED_CHARACTERS // 4)])
+    assert sum(map(len, encoder.words)) < 2 * CACHED_CHARACTERS
+
+
 def test_patterns_hold_all_pieces_in_few_bins():
     rng = np.random.default_rng(2)
     for pieces in (0, 1, 30, 5000):
