@@ -19,6 +19,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from unicodedata import is_normalized
 
 import numpy as np
@@ -39,12 +40,14 @@ GAP = 5e-4
 RANK_BUCKETS = 512
 # A task keeps the token ids of words with this many characters in all, and splits about this many bytes of texts at once.
 CACHED_CHARACTERS = 2_000_000
-TEXT_BYTES = 500_000
-TRAILING = "!#$%&*+,-./:;<=>?@\\^_`|~"
+TEXT_BYTES = 2_000_000
+# Punctuation between a letter or digit and white space, which is tokenized on its own.  Left out are characters of special
+# tokens and contractions (<|endoftext|>, 's), and letters that can end in a mark once they are normalized and small.
+LAST_PUNCTUATION = r"([A-Z0-9\p{Ll}])([!#$%&*+,\-./:;=?@\\^_`~]+)(\s|$)"
 
 
 class LetterEncoder:
-    """Token ids of words that are lower-case letters only, for all words of a list in one call.
+    """Token ids of words that are lower-case letters only, for a whole column of words in one call.
 
     Such words need neither normalization nor splitting, only the merges of
     the byte-pair vocabulary, which tiktoken runs several times faster.  There
@@ -66,15 +69,20 @@ class LetterEncoder:
                 ranks[letters + b"\0" * bool(self.closing[number])] = number
         self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self.merges.encode_ordinary("\0".join([*words, ""])), "<u4")
-        ends = (4 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in zip([0, *ends], ends)]
+    def encode(self, words: pa.StringArray) -> pa.ListArray:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), "\0")[0].as_py()
+        ids = self.merges.encode_to_numpy(joined + "\0")
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.uint32()))
 
 
 class WordEncoder:
-    """Token ids of texts, word by word: the tokenizer drops white space, so words are independent of each other."""
+    """Token ids of texts, word by word: the tokenizer drops white space, so words are independent of each other.
+
+    Texts are split and put together again as Arrow columns.  Each different
+    word of a call is encoded once, and only those that are not letters
+    throughout are handled one at a time.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -82,46 +90,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.letters = LetterEncoder(self.tokenizer.get_vocab())
         self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
         self.characters = 0
 
-    def _learn(self, words: set[str]) -> None:
-        """Put ``words`` into the table.
-
-        Most of them differ from a known one only in the case of ASCII letters,
-        which the tokenizer drops, or in the punctuation behind the last letter
-        or digit, which is tokenized on its own.  Words that can hold a special
-        token, such as <|endoftext|>, go to the tokenizer whole.
-        """
-        parts = []
-        for word in words:
-            stem = word.rstrip(TRAILING)
-            # A letter can end in a mark once it is small, as the dotted capital I does; marks and punctuation go together.
-            if stem.lower()[-1:].isalnum() and word[0] != "<" and "<|" not in word:
-                parts.append((word, stem.lower() if stem.isascii() else stem, word[len(stem) :]))
-            else:
-                parts.append((word, word, ""))
-        stems = self.stems
-        new = {stem for _, stem, _ in parts if stem not in stems} | {end for _, _, end in parts if end not in stems}
-        plain = [w for w in new if w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w))]
-        stems.update(zip(plain, self.letters.encode(plain)))
-        others = list(new.difference(plain))
-        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        stems.update((stem, array("I", e.ids).tobytes()) for stem, e in zip(others, encoded))
-        self.words.update((word, stems[stem] + stems[end]) for word, stem, end in parts)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed little-endian 32-bit ids of each text."""
+    def _other(self, words: list[str]) -> pa.ListArray:
+        """Token ids of words of any characters, from the table of known words or the tokenizer."""
         if self.characters > CACHED_CHARACTERS:
             self.words.clear()
-            self.stems.clear()
             self.characters = 0
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self.words[""] = b""
-        new = set().union(*split).difference(self.words)
+        new = [word for word in words if word not in self.words]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.words.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, encoded))
         self.characters += sum(map(len, new))
-        self._learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        found = [self.words[word] for word in words]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<u4")))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed little-endian 32-bit ids of each text."""
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(pa.array(texts, pa.string()), LAST_PUNCTUATION, r"\1 \2\3"))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+
+        # Small letters are what the merges take.  The dotted capital I is the one letter that turns into more than a letter.
+        plain = pc.utf8_is_alpha(words)
+        accented = pc.and_not(plain, pc.string_is_ascii(words))
+        normal = [is_normalized("NFC", word) and "İ" not in word for word in words.filter(accented).to_pylist()]
+        plain = pc.replace_with_mask(plain, accented, pa.array(normal, pa.bool_()))
+        letters = self.letters.encode(pc.utf8_lower(words.filter(plain)))
+        known = pa.concat_arrays([letters, self._other(words.filter(pc.invert(plain)).to_pylist())])
+
+        is_plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(is_plain, np.cumsum(is_plain) - 1, len(letters) + np.cumsum(~is_plain) - 1)
+        tokens = known.take(pa.array(place[coded.indices.to_numpy()]))
+        ends = (4 * tokens.offsets.to_numpy().astype(np.int64)[split.offsets.to_numpy()]).tolist()
+        packed = tokens.flatten().to_numpy().tobytes()
+        return [packed[start:end] for start, end in pairwise(ends)]
 
 
 @lru_cache(maxsize=1)

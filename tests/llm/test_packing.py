@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tracemalloc
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ def test_word_by_word_equals_whole_texts(sf001):
 
     texts = [r[0] for r in duckdb.execute(f"SELECT text FROM '{sf001}/documents.parquet' LIMIT 200").fetchall()]
     texts += ["", " ", "It's  Σίσυφος İstanbul é ǅ x y\tz\r\n<|endoftext|> a<|endoftext|>.b 12.5% x́.", "J̌. ''s ... !a!", "The end.<|endoftext|> END<|endoftext|>, a<|b|>"]
+    texts += ["\u0958. \ufb2a, x\u0958.", "\x0b a.\x0bb,\u00a0c. \x00"]  # the first two letters normalize to a letter and a mark
     plain = Tokenizer.from_file(FILE)
     expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in WordEncoder(FILE).encode(texts)] == expected
@@ -36,6 +40,19 @@ def test_any_characters_give_the_ids_of_the_tokenizer(text):
     assert np.frombuffer(WORDS.encode([text])[0], "<u4").tolist() == expected
 
 
+def test_words_of_letters_are_not_handled_one_by_one():
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)]
+    text = " ".join([*words, *(word.title() + "," for word in words)])
+    steps = Counter()
+    sys.setprofile(lambda frame, event, argument: steps.update([event]))
+    try:
+        ids = WORDS.encode([text])[0]
+    finally:
+        sys.setprofile(None)
+    assert np.frombuffer(ids, "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+    assert steps.total() < len(words) / 4
+
+
 def test_a_batch_of_long_texts_is_never_split_as_a_whole():
     texts = [f"{number} " + "some words " * 2500 for number in range(100)]
     batch = pa.RecordBatch.from_pydict({"_id": list(range(100)), "_text": texts})
